@@ -16,9 +16,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    """A SQL identifier for a column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_tokens_sql(name: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
+    """SQL text of :func:`null_tokens` for a named column.
+
+    Built as one SQL expression because wide extracts need it on every column
+    and expression strings cost one JVM call per ``select``.
+    """
+    q = quote_name(name)
+    listed = ", ".join(sql_string(t) for t in tokens)
+    return f"CASE WHEN {q} IN ({listed}) THEN NULL ELSE {q} END"
+
+
 def null_tokens(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """NULL when the text equals a missing-value token exactly, else the text unchanged."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(null_tokens_sql(c, tokens))
     return F.when(~c.isin(*tokens), c)
 
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from claimlens.domain import (
@@ -23,7 +22,7 @@ from claimlens.domain import (
     OUTPATIENT_FILE,
     OUTPATIENT_HEADERS,
 )
-from claimlens.functions.parsing import null_tokens
+from claimlens.functions.parsing import null_tokens_sql, quote_name
 
 SOURCE_FILE = "_source_file"
 
@@ -54,8 +53,12 @@ def read_text_files(spark: SparkSession, root: str, fragment: str, fmt: str = "p
         df = reader.load(root)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no {fmt} file matching '{fragment}' under {root}") from exc
-    cols = [F.col(f"`{c}`").cast("string").alias(c.lower()) for c in df.columns]
-    return df.select(*cols, F.col("_metadata.file_path").alias(SOURCE_FILE))
+    exprs = [
+        f"{quote_name(f.name)} AS {quote_name(f.name.lower())}" if f.dataType.simpleString() == "string"
+        else f"CAST({quote_name(f.name)} AS STRING) AS {quote_name(f.name.lower())}"
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs, f"_metadata.file_path AS {SOURCE_FILE}")
 
 
 def find_extract(spark: SparkSession, root: str, fragment: str, fmt: str = "parquet") -> list[str]:
@@ -75,21 +78,21 @@ def conform_extract(df: DataFrame, headers: Mapping[str, str], families: Sequenc
     all other columns are dropped.
     """
     present = {c.lower(): c for c in df.columns}
-    out: list[Column] = []
+    out: list[str] = []
     for header, name in headers.items():
         if header in present:
-            out.append(null_tokens(F.col(f"`{present[header]}`")).alias(name))
+            out.append(f"{null_tokens_sql(present[header])} AS {quote_name(name)}")
         else:
-            out.append(F.lit(None).cast("string").alias(name))
+            out.append(f"CAST(NULL AS STRING) AS {quote_name(name)}")
     for col in df.columns:
         lower = col.lower()
         if lower in headers or lower == SOURCE_FILE:
             continue
         if any(fragment in lower for fragment in families):
-            out.append(null_tokens(F.col(f"`{col}`")).alias(lower))
+            out.append(f"{null_tokens_sql(col)} AS {quote_name(lower)}")
     if keep_source and SOURCE_FILE in df.columns:
-        out.append(F.col(SOURCE_FILE))
-    return df.select(*out)
+        out.append(SOURCE_FILE)
+    return df.selectExpr(*out)
 
 
 def read_beneficiary_extract(spark: SparkSession, root: str, fmt: str = "parquet", keep_source: bool = False) -> DataFrame:
