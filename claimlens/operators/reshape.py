@@ -21,3 +21,13 @@ def explode_rows(df: DataFrame, keep: Sequence[str], rows: Sequence[Mapping[str,
     names = list(rows[0].keys())
     exploded = df.select(*[F.col(k) for k in keep], F.explode(F.array(*structs)).alias(_ROW))
     return exploded.select(*keep, *[F.col(f"{_ROW}.{n}").alias(n) for n in names])
+
+
+def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    An equi-join on a constant key with the one-row side broadcast: its size
+    is one row whatever the data volume.
+    """
+    key = "__single_row_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(single.withColumn(key, F.lit(1))), key).drop(key)

@@ -18,18 +18,13 @@ from claimlens.domain import (
 )
 from claimlens.functions import mean, rate_half_up
 from claimlens.operators import explode_rows
+from claimlens.operators.reshape import attach_single_row
 from claimlens.operators.ranking import with_global_position
 from claimlens.plans.marts import condition_side_aggregates, _side_mean
 
 TOTAL = "decimal(38,2)"
 
 
-def _one_row_join(df: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast of one row)."""
-    return df.withColumn("__one", F.lit(1)).join(F.broadcast(single.withColumn("__one", F.lit(1))), "__one").drop(
-        "__one")
-
-
 # ---- chronic conditions -----------------------------------------------------------------------
 
 def condition_cost_impact(people: DataFrame) -> DataFrame:
@@ -142,7 +137,7 @@ def cost_concentration_deciles(people: DataFrame) -> DataFrame:
         [F.col("total_claim_payments").desc(), F.col("beneficiary_id").asc()],
     )
     totals = people.agg(F.count(F.lit(1)).alias("n"), F.sum("total_claim_payments").cast(TOTAL).alias("grand"))
-    with_n = _one_row_join(ranked, totals)
+    with_n = attach_single_row(ranked, totals)
     decile = F.ceil(F.col("position") * 10 / F.col("n")).cast("int")
     per = with_n.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("people"),
@@ -290,7 +285,7 @@ def payment_percentiles_by_claim_type(claims: DataFrame) -> DataFrame:
 def provider_stay_outliers(performance: DataFrame, factor: float = 1.5) -> DataFrame:
     """Providers whose mean stay is at least ``factor`` times the mean over all providers."""
     cohort = performance.agg(F.avg("avg_length_of_stay").alias("cohort_avg_los"))
-    rows = _one_row_join(performance, cohort)
+    rows = attach_single_row(performance, cohort)
     out = rows.where((F.col("cohort_avg_los") != 0)
                      & (F.col("avg_length_of_stay") >= F.lit(factor) * F.col("cohort_avg_los")))
     return out.select(
