@@ -199,3 +199,10 @@ GENDER_VALUES = ("Male", "Female", UNKNOWN)
 AGE_GROUP_VALUES = tuple(b[0] for b in AGE_BANDS) + (UNKNOWN,)
 RISK_TIER_VALUES = tuple(t[0] for t in RISK_TIERS) + (UNKNOWN,)
 SIZE_TIER_VALUES = tuple(t[0] for t in PROVIDER_SIZE_TIERS)
+
+# Full text layout of each extract as files arrive (every field is a string).
+BENEFICIARY_EXTRACT_COLUMNS = tuple(BENEFICIARY_HEADERS)
+INPATIENT_EXTRACT_COLUMNS = tuple(INPATIENT_HEADERS) + DIAGNOSIS_SLOTS + PROCEDURE_SLOTS + HCPCS_SLOTS
+OUTPATIENT_EXTRACT_COLUMNS = (
+    tuple(OUTPATIENT_HEADERS) + DIAGNOSIS_SLOTS + PROCEDURE_SLOTS + ("admtng_icd9_dgns_cd",) + HCPCS_SLOTS
+)
