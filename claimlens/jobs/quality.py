@@ -66,5 +66,17 @@ def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """All 40 checks with violation counts and pass, warn or error status."""
-    return quality.quality_report(_build(spark, source_dir, as_of))
+    """All 40 checks with violation counts and pass, warn or error status.
+
+    The datasets several checks read are persisted for the run, so every
+    check sees one consistent build and upstream work is done once; the
+    40-row report is then materialized and the cache released.
+    """
+    build = _build(spark, source_dir, as_of)
+    build.persist_shared()
+    try:
+        report = quality.quality_report(build)
+        rows = report.collect()
+    finally:
+        build.release()
+    return spark.createDataFrame(rows, report.schema)

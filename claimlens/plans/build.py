@@ -40,8 +40,8 @@ def ingest_raw_table(spark: SparkSession, source_dir: str, table: str, lake: Lak
                      fmt: str = "parquet") -> IngestResult:
     """Find, read, conform and load one extract into its raw table (idempotent per file)."""
     fragment, headers, families = RAW_TABLES[table]
-    conformed = conform_extract(read_text_files(spark, source_dir, fragment, fmt), headers, families,
-                                keep_source=True)
+    conformed = conform_extract(read_text_files(spark, source_dir, fragment, fmt, with_source=True), headers,
+                                families, keep_source=True)
     return ingest_extract(conformed, lake.raw(table))
 
 

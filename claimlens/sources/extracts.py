@@ -33,12 +33,14 @@ def case_insensitive_glob(fragment: str) -> str:
     return "*" + "".join(parts) + "*"
 
 
-def read_text_files(spark: SparkSession, root: str, fragment: str, fmt: str = "parquet") -> DataFrame:
+def read_text_files(spark: SparkSession, root: str, fragment: str, fmt: str = "parquet",
+                    with_source: bool = False) -> DataFrame:
     """All files under ``root`` whose name contains ``fragment`` (any case, any depth).
 
-    Every column comes back as a string with a lower-case name, plus the
-    source file path in ``_source_file``. Raises ``FileNotFoundError`` when no
-    file matches.
+    Every column comes back as a string with a lower-case name; with
+    ``with_source`` the source file path is added as ``_source_file`` (only
+    ingest needs it, and file metadata costs scan work). Raises
+    ``FileNotFoundError`` when no file matches.
     """
     reader = (
         spark.read.format(fmt)
@@ -58,7 +60,9 @@ def read_text_files(spark: SparkSession, root: str, fragment: str, fmt: str = "p
         else f"CAST({quote_name(f.name)} AS STRING) AS {quote_name(f.name.lower())}"
         for f in df.schema.fields
     ]
-    return df.selectExpr(*exprs, f"_metadata.file_path AS {SOURCE_FILE}")
+    if with_source:
+        exprs.append(f"_metadata.file_path AS {SOURCE_FILE}")
+    return df.selectExpr(*exprs)
 
 
 def find_extract(spark: SparkSession, root: str, fragment: str, fmt: str = "parquet") -> list[str]:
@@ -97,17 +101,17 @@ def conform_extract(df: DataFrame, headers: Mapping[str, str], families: Sequenc
 
 def read_beneficiary_extract(spark: SparkSession, root: str, fmt: str = "parquet", keep_source: bool = False) -> DataFrame:
     """Beneficiary summary rows as text, 32 readable columns."""
-    raw = read_text_files(spark, root, BENEFICIARY_FILE, fmt)
+    raw = read_text_files(spark, root, BENEFICIARY_FILE, fmt, keep_source)
     return conform_extract(raw, BENEFICIARY_HEADERS, (), keep_source)
 
 
 def read_inpatient_extract(spark: SparkSession, root: str, fmt: str = "parquet", keep_source: bool = False) -> DataFrame:
     """Inpatient claim rows as text: 20 readable columns plus diagnosis and procedure codes."""
-    raw = read_text_files(spark, root, INPATIENT_FILE, fmt)
+    raw = read_text_files(spark, root, INPATIENT_FILE, fmt, keep_source)
     return conform_extract(raw, INPATIENT_HEADERS, INPATIENT_CODE_FAMILIES, keep_source)
 
 
 def read_outpatient_extract(spark: SparkSession, root: str, fmt: str = "parquet", keep_source: bool = False) -> DataFrame:
     """Outpatient claim rows as text: 14 readable columns plus diagnosis, procedure and HCPCS codes."""
-    raw = read_text_files(spark, root, OUTPATIENT_FILE, fmt)
+    raw = read_text_files(spark, root, OUTPATIENT_FILE, fmt, keep_source)
     return conform_extract(raw, OUTPATIENT_HEADERS, OUTPATIENT_CODE_FAMILIES, keep_source)
