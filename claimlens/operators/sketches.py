@@ -7,16 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 2% keeps every
-# estimate within 10% (five standard deviations) at 4096 registers per group.
-DISTINCT_RSD = 0.02
+# Log2 of the HLL sketch's register count: 4096 registers give about 1.6%
+# relative standard error (a 10% bound is six standard errors), and a group's
+# state never exceeds a few kilobytes.
+DISTINCT_LG_K = 12
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(c: Column | str, rsd: float = DISTINCT_RSD) -> Column:
-    """HyperLogLog++ distinct count as a double (0 when every value is NULL)."""
-    return F.approx_count_distinct(c, rsd).cast("double")
+def approx_distinct(c: Column | str, lg_k: int = DISTINCT_LG_K) -> Column:
+    """Distinct count estimated with a DataSketches HLL sketch, as a double.
+
+    Small groups keep an exact list of hashed ids, so their count is exact
+    (a register-only HyperLogLog can undercount a group of a few ids when two
+    share a register); large groups switch to the fixed-size sketch. NULLs are
+    ignored, so an all-NULL group estimates 0. The sketches are mergeable.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
 def approx_quantiles(c: Column | str, probabilities: Sequence[float],
