@@ -3,14 +3,14 @@
 A raw table is Parquet partitioned by ``_load_id``, a hash of the source file
 path. Writing with dynamic partition overwrite appends new loads and replaces
 the rows of a file that is loaded again, so a rerun after a failure never
-doubles rows. The row count of each load is observed during the write itself.
+doubles rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.sources.extracts import SOURCE_FILE
@@ -34,21 +34,24 @@ class IngestResult:
 
 
 def append_load(df: DataFrame, table_path: str) -> IngestResult:
-    """Write conformed rows (with ``_source_file``) to a raw table, replacing their own loads."""
+    """Write conformed rows (with ``_source_file``) to a raw table, replacing their own loads.
+
+    The load ids come from a pass over file metadata only (one id per input
+    file), and the rows written are counted from the written Parquet footers,
+    so neither step reads the data columns again.
+    """
+    spark = df.sparkSession
     columns = tuple(c for c in df.columns if c != SOURCE_FILE)
     loads = df.withColumn(LOAD_ID, F.substring(F.sha1(F.col(SOURCE_FILE)), 1, 16)).drop(SOURCE_FILE)
-    observed = Observation("ingest")
-    # One entry per input file, so the set stays small whatever the row count.
-    counted = loads.observe(observed, F.count(F.lit(1)).alias("rows"), F.collect_set(LOAD_ID).alias("loads"))
+    load_ids = tuple(sorted(r[0] for r in loads.select(LOAD_ID).distinct().collect()))
     (
-        counted.write.mode("overwrite")
+        loads.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOAD_ID)
         .parquet(table_path)
     )
-    metrics = observed.get
-    load_ids = tuple(sorted(metrics.get("loads") or ()))
-    return IngestResult(table_path, load_ids, int(metrics.get("rows", 0)), columns)
+    written = spark.read.parquet(table_path).where(F.col(LOAD_ID).isin(*load_ids)).count() if load_ids else 0
+    return IngestResult(table_path, load_ids, written, columns)
 
 
 def ingest_extract(conformed: DataFrame, table_path: str) -> IngestResult:
