@@ -14,9 +14,21 @@ def _build(spark: SparkSession, source_dir: str, as_of=None) -> ClaimsBuild:
     return ClaimsBuild.from_extracts(spark, source_dir, as_of)
 
 
+def _evaluated(build: ClaimsBuild, report: DataFrame) -> DataFrame:
+    """Evaluate a small report over a persisted build, release it, return the rows."""
+    spark = report.sparkSession
+    try:
+        rows = report.collect()
+    finally:
+        build.release()
+    return spark.createDataFrame(rows, report.schema)
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violating row counts of the 19 declared not-null checks, zeros included."""
-    return quality.not_null_report(_build(spark, source_dir))
+    """Violating row counts of the 19 declared not-null checks, zeros included (one shared build)."""
+    build = _build(spark, source_dir)
+    build.persist_shared()
+    return _evaluated(build, quality.not_null_report(build))
 
 
 def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,9 +86,4 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | str |
     """
     build = _build(spark, source_dir, as_of)
     build.persist_shared()
-    try:
-        report = quality.quality_report(build)
-        rows = report.collect()
-    finally:
-        build.release()
-    return spark.createDataFrame(rows, report.schema)
+    return _evaluated(build, quality.quality_report(build))
