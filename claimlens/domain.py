@@ -1,6 +1,6 @@
 """Domain constants: extract headers, labels, bands and the chronic conditions.
 
-These values define the public data contract of the extracts and marts and
+These values define the public data layout of the extracts and marts and
 must stay exactly as written.
 """
 

@@ -150,6 +150,32 @@ class ClaimsBuild:
 MART_NAMES = ("claims_summary", "beneficiary_outcomes", "provider_performance", "condition_analysis")
 
 
+def register_views(build: ClaimsBuild, prefix: str = "") -> list[str]:
+    """Expose every dataset of a build to SQL as a temporary view; returns the view names.
+
+    Views are lazy: a SQL query over them plans together with the datasets,
+    so filters and column pruning still reach the extract scans.
+    """
+    datasets = {
+        "raw_beneficiaries": build.raw_beneficiaries,
+        "raw_inpatient_claims": build.raw_inpatient,
+        "raw_outpatient_claims": build.raw_outpatient,
+        "stage_beneficiaries": build.people,
+        "stage_inpatient_claims": build.inpatient,
+        "stage_outpatient_claims": build.outpatient,
+        "claims_combined": build.claims,
+        "claims_with_beneficiary": build.claims_with_beneficiary,
+        "beneficiaries_enriched": build.enriched,
+        "providers_summary": build.providers,
+        **{name: build.mart(name) for name in MART_NAMES},
+    }
+    names = []
+    for name, df in datasets.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 def write_mart(df: DataFrame, path: str) -> None:
     """Publish a mart by full overwrite: a rerun always leaves the same table."""
     df.write.mode("overwrite").parquet(path)

@@ -71,7 +71,7 @@ def high_cost_risk_model(people: DataFrame) -> DataFrame:
 
     The label is exact: people ranked by total claim payments (ties by id) and
     the first tenth of positions marked. Returns ``beneficiary_id, split,
-    actual, risk_score`` for every person; score the held-out split to judge it.
+    actual, risk_score`` for every person; score the held-out split to evaluate it.
     """
     ranked = with_global_position(
         people.select("beneficiary_id", "total_claim_payments"),

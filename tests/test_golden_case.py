@@ -127,3 +127,12 @@ def test_row_checks_name_the_right_claims(build):
     assert [(r.claim_type, r.claim_id) for r in quality.payment_ratio_above_one(build.claims).collect()] == [
         ("outpatient", "C1")]
     assert [r.claim_id for r in quality.orphan_claims(build.claims, build.people).collect()] == ["C3"]
+
+
+def test_datasets_are_queryable_as_views(spark, build):
+    from claimlens.plans.build import register_views
+
+    names = register_views(build, "golden_")
+    assert "golden_claims_combined" in names and len(names) == 14
+    assert spark.sql("SELECT count(*) FROM golden_claims_combined").first()[0] == 6
+    assert spark.sql("SELECT count(*) FROM golden_condition_analysis").first()[0] == 33

@@ -1,4 +1,4 @@
-"""Models judged on held-out people, exact labels and brute-force statistics."""
+"""Models scored on held-out people, exact labels and brute-force statistics."""
 
 import statistics
 
