@@ -409,35 +409,39 @@ def procedure_code_frequency(raw_inpatient: DataFrame, raw_outpatient: DataFrame
 def inpatient_readmissions_30d(inpatient: DataFrame) -> DataFrame:
     """Flag stays followed by another admission of the same person within 30 days of discharge.
 
-    Stays and their admissions are interleaved as events in one per-person
-    timeline sorted newest first, so the next admission on or after each
-    discharge is a running minimum (linear, no pairwise join). When the first
-    such admission is the stay's own, the next admission after it is used.
+    Stays are first folded into one row per person and day with the number of
+    admissions that day. A window over those rows (bounded by the calendar
+    span, however many stays a person has) gives, for every day, the first
+    admission day on or after it and the first strictly after it. Each stay
+    then looks up its discharge day by key; when the only admission found is
+    the stay's own, the next admission day after it is used. No pairs of stays
+    are formed.
     """
-    stays = inpatient.groupBy("beneficiary_id", "claim_id").agg(
+    key = "beneficiary_id"
+    stays = inpatient.groupBy(key, "claim_id").agg(
         F.min("admission_date").alias("admission_date"), F.max("discharge_date").alias("discharge_date"))
     stays = stays.where(F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull())
-    adm = stays.select("beneficiary_id", F.col("admission_date").alias("t"), F.lit(1).alias("kind"),
-                       F.col("claim_id").alias("ev_claim"), F.lit(None).cast("date").alias("discharge_date"),
-                       F.lit(None).cast("date").alias("admission_date"), F.lit(None).cast("string").alias("claim_id"))
-    dis = stays.select("beneficiary_id", F.col("discharge_date").alias("t"), F.lit(0).alias("kind"),
-                       F.col("claim_id").alias("ev_claim"), "discharge_date", "admission_date", "claim_id")
-    events = adm.unionByName(dis)
-    # Newest first; at equal times admissions come after the discharge in
-    # timeline order, so they sort before it here and count as "on or after".
-    order = [F.col("t").desc(), F.col("kind").desc(), F.col("ev_claim").desc()]
-    before = Window.partitionBy("beneficiary_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    adm_struct = F.when(F.col("kind") == 1, F.struct(F.col("t").alias("t"), F.col("ev_claim").alias("c")))
-    with_next = events.withColumn("__later", F.min(adm_struct).over(before))
-    # For admission events, the next admission after them; carried with the first-later struct.
-    adm_next = F.when(F.col("kind") == 1, F.struct(F.col("t").alias("t"), F.col("ev_claim").alias("c"),
-                                                   F.col("__later.t").alias("n")))
-    with_pair = with_next.withColumn("__first", F.min(adm_next).over(before))
-    result = with_pair.where(F.col("kind") == 0)
-    nxt = F.when(F.col("__first.c") == F.col("claim_id"), F.col("__first.n")).otherwise(F.col("__first.t"))
+    days = stays.select(key, F.col("admission_date").alias("day"), F.lit(1).alias("adm")).unionByName(
+        stays.select(key, F.col("discharge_date").alias("day"), F.lit(0).alias("adm")))
+    per_day = days.groupBy(key, "day").agg(F.sum("adm").alias("admissions"))
+    newest_first = Window.partitionBy(key).orderBy(F.col("day").desc())
+    admission_day = F.when(F.col("admissions") > 0, F.col("day"))
+    timeline = per_day.select(
+        key, "day", "admissions",
+        F.min(admission_day).over(newest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("on_or_after"),
+        F.min(admission_day).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
+    )
+    found = stays.join(
+        timeline.select(key, F.col("day").alias("discharge_date"), F.col("on_or_after").alias("candidate")),
+        [key, "discharge_date"])
+    candidates = timeline.select(key, F.col("day").alias("candidate"), F.col("admissions").alias("candidate_count"),
+                                 F.col("after").alias("candidate_next"))
+    found = found.join(candidates, [key, "candidate"], "left")
+    own_only = (F.col("candidate") == F.col("admission_date")) & (F.col("candidate_count") == 1)
+    nxt = F.when(own_only, F.col("candidate_next")).otherwise(F.col("candidate"))
     gap = F.datediff(nxt, F.col("discharge_date"))
-    return result.select(
-        "beneficiary_id", "claim_id", "admission_date", "discharge_date",
+    return found.select(
+        key, "claim_id", "admission_date", "discharge_date",
         nxt.alias("next_admission_date"), gap.cast("int").alias("days_to_next_admission"),
         F.coalesce(gap <= 30, F.lit(False)).alias("readmitted_30d"),
     )
