@@ -152,5 +152,8 @@ def claim_payment_anomaly_scores(claims: DataFrame) -> DataFrame:
     out = scored.select("claim_key", "claim_id", "claim_type", "provider_id", "drg_code", "duration_days",
                         "stay_band", "claim_payment_amount", "expected_payment", "peer_claims",
                         scale.alias("payment_scale"), score.alias("anomaly_score"))
-    provider_mean = F.avg("anomaly_score").over(Window.partitionBy("provider_id"))
-    return out.withColumn("provider_mean_score", F.when(F.col("provider_id").isNotNull(), provider_mean))
+    # A group-by (partial aggregation) rather than a window, so a provider with a
+    # large share of all claims is not gathered into one task.
+    provider_means = out.where(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(
+        F.avg("anomaly_score").alias("provider_mean_score"))
+    return out.join(provider_means, "provider_id", "left").select(*out.columns, "provider_mean_score")
