@@ -14,12 +14,15 @@ from claimlens.domain import (
     CONDITIONS_REPORT_ORDER,
     CONDITIONS_SOURCE_ORDER,
     DIAGNOSIS_SLOTS,
+    HCPCS_SLOTS,
     INPATIENT_HEADERS,
     KEY_NULL_PLACEHOLDER,
     MISSING_TOKENS,
     OUTPATIENT_HEADERS,
+    PROCEDURE_SLOTS,
     RATED_CONDITIONS,
 )
+from claimlens.plans.quality import ACCEPTED_VALUE_CHECKS, NOT_NULL_CHECKS, RELATIONSHIP_CHECKS, UNIQUE_CHECKS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
@@ -75,10 +78,10 @@ WITH raw_beneficiaries AS (
     SELECT {_conform(BENEFICIARY_HEADERS)}
     FROM beneficiary_summary
 ), raw_inpatient_claims AS (
-    SELECT {_conform(INPATIENT_HEADERS, DIAGNOSIS_SLOTS)}
+    SELECT {_conform(INPATIENT_HEADERS, DIAGNOSIS_SLOTS + PROCEDURE_SLOTS)}
     FROM inpatient_claims
 ), raw_outpatient_claims AS (
-    SELECT {_conform(OUTPATIENT_HEADERS, DIAGNOSIS_SLOTS)}
+    SELECT {_conform(OUTPATIENT_HEADERS, DIAGNOSIS_SLOTS + PROCEDURE_SLOTS + HCPCS_SLOTS)}
     FROM outpatient_claims
 ), survivors AS (
     SELECT * FROM (
@@ -222,7 +225,7 @@ CLAIMS_WITH_PEOPLE = STAGED_DATASETS + "SELECT * FROM claims_with_beneficiary"
 ENRICHED_PEOPLE = STAGED_DATASETS + "SELECT * FROM beneficiaries_enriched"
 PROVIDER_SIDES = STAGED_DATASETS + "SELECT * FROM providers_summary"
 
-MONTHLY_CLAIMS_SUMMARY = STAGED_DATASETS + """
+_MONTHLY_BODY = """
 SELECT claim_year, claim_month, CAST(date_trunc('month', claim_from_date) AS DATE) AS claim_month_start,
     claim_type, age_group, risk_tier, gender, race, state_code,
     count(*) AS total_claims, count(DISTINCT beneficiary_id) AS unique_patients,
@@ -244,7 +247,7 @@ _CONDITION_COUNTS = ",\n    ".join(
 _CONDITION_RATES = ",\n    ".join(
     f"{_rate(f'count(*) FILTER (WHERE has_{s})', 'count(*)', 100)} AS {s}_rate_pct" for s in RATED_CONDITIONS)
 
-POPULATION_OUTCOMES = STAGED_DATASETS + f"""
+_OUTCOMES_BODY = f"""
 SELECT age_group, gender, race, state_code, risk_tier,
     count(*) AS total_beneficiaries, count(*) FILTER (WHERE is_deceased) AS deceased_count,
     count(*) FILTER (WHERE total_claims > 0) AS beneficiaries_with_claims,
@@ -261,8 +264,7 @@ FROM beneficiaries_enriched
 GROUP BY ALL
 """
 
-PROVIDER_SCORECARD = STAGED_DATASETS + f"""
-, mix AS (
+_MIX_BODY = """
     SELECT provider_id, avg(age_at_claim) AS avg_patient_age,
         avg(total_chronic_conditions) AS avg_patient_chronic_conditions,
         count(DISTINCT beneficiary_id) FILTER (WHERE age_group = 'Senior (65-79)') AS senior_patients,
@@ -273,7 +275,9 @@ PROVIDER_SCORECARD = STAGED_DATASETS + f"""
         count(DISTINCT beneficiary_id) FILTER (WHERE gender = 'Male') AS male_patients,
         count(DISTINCT claim_year) AS years_active
     FROM claims_with_beneficiary GROUP BY provider_id
-)
+"""
+
+_SCORECARD_BODY = f"""
 SELECT p.provider_id, total_claim_count, inpatient_claim_count, outpatient_claim_count, total_unique_patients,
     inpatient_unique_patients, outpatient_unique_patients, total_payments, inpatient_total_payments,
     outpatient_total_payments, inpatient_avg_payment, outpatient_avg_payment,
@@ -293,10 +297,7 @@ _UNPIVOT_CONDITIONS = "\n    UNION ALL\n    ".join(
     f"total_claims, avg_length_of_stay FROM beneficiaries_enriched"
     for c in CONDITIONS_REPORT_ORDER)
 
-CONDITION_COST_MART = STAGED_DATASETS + f"""
-, per_condition AS (
-    {_UNPIVOT_CONDITIONS}
-)
+_CONDITION_MART_BODY = f"""
 SELECT condition_name, age_group, gender, race, count(*) AS total_beneficiaries,
     count(*) FILTER (WHERE flag) AS beneficiaries_with_condition,
     count(*) FILTER (WHERE NOT flag) AS beneficiaries_without_condition,
@@ -327,6 +328,23 @@ SELECT condition_name, count(*) FILTER (WHERE flag) AS people_with_condition,
 FROM per_condition GROUP BY condition_name
 """
 
+# The staged datasets plus the four marts, as common table expressions.
+MART_DATASETS = STAGED_DATASETS + f"""
+, claims_summary AS ({_MONTHLY_BODY})
+, beneficiary_outcomes AS ({_OUTCOMES_BODY})
+, mix AS ({_MIX_BODY})
+, provider_performance AS ({_SCORECARD_BODY})
+, per_condition AS (
+    {_UNPIVOT_CONDITIONS}
+)
+, condition_analysis AS ({_CONDITION_MART_BODY})
+"""
+
+MONTHLY_CLAIMS_SUMMARY = MART_DATASETS + "SELECT * FROM claims_summary"
+POPULATION_OUTCOMES = MART_DATASETS + "SELECT * FROM beneficiary_outcomes"
+PROVIDER_SCORECARD = MART_DATASETS + "SELECT * FROM provider_performance"
+CONDITION_COST_MART = MART_DATASETS + "SELECT * FROM condition_analysis"
+
 FUTURE_DATED_CLAIMS = STAGED_DATASETS + """
 SELECT claim_id, claim_type, claim_from_date FROM claims_combined WHERE claim_from_date > current_date
 """
@@ -524,3 +542,147 @@ SELECT 'beneficiaries' AS table_name, count(*) AS row_count FROM beneficiary_sum
 UNION ALL SELECT 'inpatient_claims', count(*) FROM inpatient_claims
 UNION ALL SELECT 'outpatient_claims', count(*) FROM outpatient_claims
 """
+
+
+def _in_list(values) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+NOT_NULL_COUNTS = MART_DATASETS + "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dataset, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {d}"
+    for d, c in NOT_NULL_CHECKS)
+
+UNIQUE_KEY_REPEATS = MART_DATASETS + "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dataset, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {d} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for d, c in UNIQUE_CHECKS)
+
+ACCEPTED_VALUE_GAPS = MART_DATASETS + "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dataset, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {d} WHERE {c} IS NOT NULL AND {c} NOT IN ({_in_list(vals)}) GROUP BY {c}"
+    for d, c, vals in ACCEPTED_VALUE_CHECKS)
+
+_REPORT_ROWS = (
+    [f"SELECT 'not_null:{d}.{c}' AS check_name, 'error' AS severity, "
+     f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {d}" for d, c in NOT_NULL_CHECKS]
+    + [f"SELECT 'unique:{d}.{c}', 'error', (SELECT count(*) FROM (SELECT {c} FROM {d} WHERE {c} IS NOT NULL "
+       f"GROUP BY {c} HAVING count(*) > 1))" for d, c in UNIQUE_CHECKS]
+    + [f"SELECT 'accepted_values:{d}.{c}', 'error', count(DISTINCT {c}) FILTER (WHERE {c} NOT IN ({_in_list(v)})) "
+       f"FROM {d}" for d, c, v in ACCEPTED_VALUE_CHECKS]
+    + [f"SELECT 'relationships:{d}.{c}', 'error', count(*) FROM {d} x WHERE {c} IS NOT NULL AND NOT EXISTS "
+       f"(SELECT 1 FROM raw_beneficiaries b WHERE b.beneficiary_id = x.{c})" for d, c in RELATIONSHIP_CHECKS]
+    + [
+        "SELECT 'future_claim_dates', 'error', count(*) FROM claims_combined WHERE claim_from_date > current_date",
+        "SELECT 'negative_claim_payments', 'warn', count(*) FROM claims_combined WHERE claim_payment_amount < 0",
+        "SELECT 'discharge_before_admission', 'error', count(*) FROM stage_inpatient_claims "
+        "WHERE discharge_date < admission_date",
+        "SELECT 'implausible_age_at_claim', 'error', count(*) FROM claims_with_beneficiary "
+        "WHERE age_at_claim < 0 OR age_at_claim > 125",
+        "SELECT 'payment_ratio_above_one', 'warn', count(*) FROM claims_combined WHERE medicare_payment_ratio > 1",
+        "SELECT 'orphan_claims', 'error', count(*) FROM claims_combined c WHERE NOT EXISTS "
+        "(SELECT 1 FROM stage_beneficiaries p WHERE p.beneficiary_id = c.beneficiary_id)",
+    ]
+)
+
+QUALITY_REPORT = MART_DATASETS + f"""
+SELECT check_name, severity, violations, CASE WHEN violations = 0 THEN 'pass' ELSE severity END AS status
+FROM ({" UNION ALL ".join(_REPORT_ROWS)})
+"""
+
+CONDITION_DRIVERS = CONDITION_COST_IMPACT.replace(
+    "SELECT condition_name, count(*) FILTER (WHERE flag) AS people_with_condition,",
+    ", impact AS (SELECT condition_name, count(*) FILTER (WHERE flag) AS people_with_condition,", 1).rstrip() + """
+) SELECT condition_name, prevalence_pct, avg_payments_with_condition,
+    cost_impact * people_with_condition AS burden,
+    CAST(rank() OVER (ORDER BY prevalence_pct DESC NULLS LAST) AS INTEGER) AS prevalence_rank,
+    CAST(rank() OVER (ORDER BY avg_payments_with_condition DESC NULLS LAST) AS INTEGER) AS cost_rank,
+    CAST(rank() OVER (ORDER BY cost_impact * people_with_condition DESC NULLS LAST) AS INTEGER) AS burden_rank
+FROM impact
+"""
+
+TOP_SEGMENTS = STAGED_DATASETS + """
+SELECT CAST(row_number() OVER (ORDER BY avg_payments DESC, age_group ASC NULLS LAST, gender ASC NULLS LAST,
+        race ASC NULLS LAST, risk_tier ASC NULLS LAST) AS INTEGER) AS segment_rank, *
+FROM (
+    SELECT age_group, gender, race, risk_tier, count(*) AS people, avg(total_claim_payments) AS avg_payments,
+        avg(total_chronic_conditions) AS avg_chronic_conditions
+    FROM beneficiaries_enriched GROUP BY ALL
+)
+ORDER BY segment_rank LIMIT 10
+"""
+
+STAY_OUTLIERS = MART_DATASETS + """
+SELECT provider_id, inpatient_claim_count, avg_length_of_stay, cohort_avg_los,
+    avg_length_of_stay / cohort_avg_los AS los_ratio, avg_patient_age, avg_patient_chronic_conditions,
+    high_risk_patient_rate_pct
+FROM provider_performance, (SELECT avg(avg_length_of_stay) AS cohort_avg_los FROM provider_performance)
+WHERE cohort_avg_los <> 0 AND avg_length_of_stay >= 1.5 * cohort_avg_los
+"""
+
+CLAIM_CALENDAR = STAGED_DATASETS + """
+, days AS (
+    SELECT CAST(unnest(generate_series(min(claim_from_date), max(claim_from_date), INTERVAL 1 DAY)) AS DATE) AS date_day
+    FROM claims_combined HAVING min(claim_from_date) IS NOT NULL
+)
+SELECT date_day, CAST(year(date_day) AS INTEGER) AS year, CAST(quarter(date_day) AS INTEGER) AS quarter,
+    CAST(month(date_day) AS INTEGER) AS month, CAST(day(date_day) AS INTEGER) AS day_of_month,
+    CAST(date_trunc('month', date_day) AS DATE) AS month_start, CAST(isodow(date_day) AS INTEGER) AS day_of_week,
+    isodow(date_day) >= 6 AS is_weekend
+FROM days
+"""
+
+
+def _slot_rows(source: str, claim_type: str, family: str, slots) -> str:
+    return "\n    UNION ALL\n    ".join(
+        f"SELECT '{claim_type}' AS claim_type, '{family}' AS code_family, rid, beneficiary_id, {s} AS code "
+        f"FROM {source}" for s in slots)
+
+
+PROCEDURE_FREQUENCY = STAGED_DATASETS + f"""
+, ip_rows AS (
+    SELECT row_number() OVER () AS rid, * FROM raw_inpatient_claims
+    WHERE claim_id IS NOT NULL AND beneficiary_id IS NOT NULL
+), op_rows AS (
+    SELECT -row_number() OVER () AS rid, * FROM raw_outpatient_claims
+    WHERE claim_id IS NOT NULL AND beneficiary_id IS NOT NULL
+), slots AS (
+    {_slot_rows("ip_rows", "inpatient", "icd9_procedure", PROCEDURE_SLOTS)}
+    UNION ALL
+    {_slot_rows("op_rows", "outpatient", "icd9_procedure", PROCEDURE_SLOTS)}
+    UNION ALL
+    {_slot_rows("op_rows", "outpatient", "hcpcs", HCPCS_SLOTS)}
+)
+SELECT claim_type, code_family, code, count(*) AS occurrences, count(DISTINCT rid) AS claim_rows,
+    count(DISTINCT beneficiary_id) AS patients
+FROM slots WHERE code IS NOT NULL GROUP BY claim_type, code_family, code
+"""
+
+PAYMENT_OUTLIERS = STAGED_DATASETS + """
+, per AS (
+    SELECT provider_id, claim_type, count(*) AS claims, avg(claim_payment_amount) AS avg_payment
+    FROM claims_combined WHERE provider_id IS NOT NULL GROUP BY ALL
+), peers AS (
+    SELECT * FROM per WHERE claims >= 30 AND avg_payment IS NOT NULL
+), stats AS (
+    SELECT claim_type, avg(avg_payment) AS peer_mean, stddev_pop(avg_payment) AS peer_stddev FROM peers GROUP BY ALL
+)
+SELECT p.provider_id, p.claim_type, p.claims, p.avg_payment, s.peer_mean, s.peer_stddev,
+    (p.avg_payment - s.peer_mean) / s.peer_stddev AS z_score
+FROM peers p JOIN stats s USING (claim_type)
+WHERE s.peer_stddev <> 0 AND (p.avg_payment - s.peer_mean) / s.peer_stddev >= 3
+"""
+
+_PAIRS = [(a, b) for i, a in enumerate(CONDITIONS_REPORT_ORDER) for b in CONDITIONS_REPORT_ORDER[i + 1:]]
+
+CONDITION_PAIRS = STAGED_DATASETS + "\nUNION ALL\n".join(
+    f"""SELECT '{a.label}' AS condition_a, '{b.label}' AS condition_b, count(*) AS people,
+        count(*) FILTER (WHERE {a.has}) AS a_count, count(*) FILTER (WHERE {b.has}) AS b_count,
+        count(*) FILTER (WHERE {a.has} AND {b.has}) AS both_count,
+        CASE WHEN count(*) FILTER (WHERE {a.has}) > 0 AND count(*) FILTER (WHERE {b.has}) > 0 THEN
+            CAST(count(*) FILTER (WHERE {a.has} AND {b.has}) AS DOUBLE) * count(*)
+            / (CAST(count(*) FILTER (WHERE {a.has}) AS DOUBLE) * count(*) FILTER (WHERE {b.has})) END AS lift,
+        CASE WHEN count(*) FILTER (WHERE {a.has} OR {b.has}) > 0 THEN
+            CAST(count(*) FILTER (WHERE {a.has} AND {b.has}) AS DOUBLE)
+            / count(*) FILTER (WHERE {a.has} OR {b.has}) END AS jaccard
+    FROM stage_beneficiaries"""
+    for a, b in _PAIRS)
