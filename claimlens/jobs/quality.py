@@ -8,27 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import quality
 from claimlens.plans.build import ClaimsBuild
+from claimlens.sources import Lake
 
 
 def _build(spark: SparkSession, source_dir: str, as_of=None) -> ClaimsBuild:
     return ClaimsBuild.from_extracts(spark, source_dir, as_of)
 
 
-def _evaluated(build: ClaimsBuild, report: DataFrame) -> DataFrame:
-    """Evaluate a small report over a persisted build, release it, return the rows."""
-    spark = report.sparkSession
-    try:
-        rows = report.collect()
-    finally:
-        build.release()
-    return spark.createDataFrame(rows, report.schema)
+def _materialized(spark: SparkSession, source_dir: str, as_of=None, lake: Lake | None = None) -> ClaimsBuild:
+    """A build whose shared intermediate datasets are written once to the lake."""
+    build = _build(spark, source_dir, as_of)
+    build.materialize(lake or Lake.for_source(spark, source_dir))
+    return build
+
 
+def _evaluated(report: DataFrame) -> DataFrame:
+    """Evaluate a small (fixed-size) report once and return its rows as a DataFrame."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
-def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def not_null_violations(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Violating row counts of the 19 declared not-null checks, zeros included (one shared build)."""
-    build = _build(spark, source_dir)
-    build.persist_shared()
-    return _evaluated(build, quality.not_null_report(build))
+    return _evaluated(quality.not_null_report(_materialized(spark, source_dir, lake=lake)))
 
 
 def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,13 +78,11 @@ def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_claims(b.claims, b.people)
 
 
-def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                   lake: Lake | None = None) -> DataFrame:
     """All 40 checks with violation counts and pass, warn or error status.
 
-    The datasets several checks read are persisted for the run, so every
-    check sees one consistent build and upstream work is done once; the
-    40-row report is then materialized and the cache released.
+    The datasets several checks read are written once to the lake, so every
+    check sees one consistent build and upstream work is done once.
     """
-    build = _build(spark, source_dir, as_of)
-    build.persist_shared()
-    return _evaluated(build, quality.quality_report(build))
+    return _evaluated(quality.quality_report(_materialized(spark, source_dir, as_of, lake)))

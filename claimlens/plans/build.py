@@ -132,6 +132,21 @@ class ClaimsBuild:
             "condition_analysis": lambda: self.condition_analysis,
         }[name]()
 
+    def materialize(self, lake: Lake) -> None:
+        """Write the datasets several outputs read to the lake and read them back.
+
+        Claims, claims with people, enriched people and providers are written
+        once as Parquet (full overwrite) under the lake's ``intermediate``
+        layer; every later mart and check reads only the columns it needs, and
+        a lost executor costs a re-read, not a recomputation of the lineage.
+        Call before deriving marts or checks from this build.
+        """
+        spark = self.raw_beneficiaries.sparkSession
+        for name in ("claims", "claims_with_beneficiary", "enriched", "providers"):
+            path = lake.path("intermediate", name)
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = spark.read.parquet(path)
+
     def persist_shared(self) -> None:
         """Keep the datasets several outputs read (claims with people, enriched people, providers).
 
