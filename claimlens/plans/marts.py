@@ -95,9 +95,10 @@ def beneficiary_outcomes(people: DataFrame) -> DataFrame:
 def provider_patient_mix(claims: DataFrame) -> DataFrame:
     """Claim-weighted patient age and condition count, distinct patients by segment, active years.
 
-    Two aggregation levels replace seven distinct counts: first one row per
+    Two aggregation levels replace six distinct counts: first one row per
     provider and person (spreading large providers over many tasks), then one
-    row per provider.
+    row per provider. Active years are a separate distinct count joined on
+    the provider (both sides have one row per provider).
     """
     per_person = claims.groupBy("provider_id", "beneficiary_id").agg(
         F.sum("age_at_claim").alias("age_sum"),
@@ -110,21 +111,21 @@ def provider_patient_mix(claims: DataFrame) -> DataFrame:
         F.max((F.col("risk_tier") == "Very High Risk").cast("int")).alias("very_high_risk"),
         F.max((F.col("gender") == "Female").cast("int")).alias("female"),
         F.max((F.col("gender") == "Male").cast("int")).alias("male"),
-        F.collect_set("claim_year").alias("years"),
     )
     known = F.col("beneficiary_id").isNotNull()
 
     def patients(flag: str) -> Column:
         return F.count_if(known & (F.col(flag) == 1)).alias(f"{flag}_patients")
 
-    return per_person.groupBy("provider_id").agg(
+    mix = per_person.groupBy("provider_id").agg(
         F.try_divide(F.sum("age_sum").cast("double"), F.sum("age_n").cast("double")).alias("avg_patient_age"),
         F.try_divide(F.sum("cc_sum").cast("double"), F.sum("cc_n").cast("double")).alias(
             "avg_patient_chronic_conditions"),
         patients("senior"), patients("elderly"), patients("high_risk"), patients("very_high_risk"),
         patients("female"), patients("male"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("years")))).cast("bigint").alias("years_active"),
     )
+    years = claims.groupBy("provider_id").agg(F.count_distinct("claim_year").alias("years_active"))
+    return mix.join(years, "provider_id")
 
 
 def provider_performance(providers: DataFrame, claims: DataFrame) -> DataFrame:
@@ -159,23 +160,35 @@ def condition_side_aggregates(people: DataFrame, keys: tuple[str, ...]) -> DataF
     """Per group: for each condition, counts and sums over people with and without it.
 
     One pass over people; the eleven-way unpivot happens afterwards on the
-    aggregated rows, so people are never multiplied by eleven.
+    aggregated rows, so people are never multiplied by eleven. Counts and the
+    exact (decimal and integer) sums of the "without" side are group totals
+    minus the "with" side, which keeps the aggregate narrow enough for
+    whole-stage code generation; stay means are summed per side as doubles.
     """
     pay = F.col("total_claim_payments")
     claims = F.col("total_claims")
     los = F.col("avg_length_of_stay")
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(pay).alias("all_pay"), F.sum(claims).alias("all_claims")]
     for c in CONDITIONS_REPORT_ORDER:
         has = F.col(c.has)
-        for side, cond in (("w", has), ("wo", ~has)):
-            aggs += [
-                F.count_if(cond).alias(f"{c.stem}_{side}_n"),
-                F.sum(F.when(cond, pay)).alias(f"{c.stem}_{side}_pay"),
-                F.sum(F.when(cond, claims)).alias(f"{c.stem}_{side}_claims"),
-                F.sum(F.when(cond, los)).alias(f"{c.stem}_{side}_los"),
-            ]
+        aggs += [
+            F.count_if(has).alias(f"{c.stem}_w_n"),
+            F.sum(F.when(has, pay)).alias(f"{c.stem}_w_pay"),
+            F.sum(F.when(has, claims)).alias(f"{c.stem}_w_claims"),
+            F.sum(F.when(has, los)).alias(f"{c.stem}_w_los"),
+            F.sum(F.when(~has, los)).alias(f"{c.stem}_wo_los"),
+        ]
     grouped = people.groupBy(*keys) if keys else people
-    return grouped.agg(*aggs)
+    agg = grouped.agg(*aggs)
+    derived = []
+    for c in CONDITIONS_REPORT_ORDER:
+        w_n = F.col(f"{c.stem}_w_n")
+        derived += [
+            (F.col("n") - w_n).alias(f"{c.stem}_wo_n"),
+            (F.col("all_pay") - F.coalesce(F.col(f"{c.stem}_w_pay"), F.lit(0))).alias(f"{c.stem}_wo_pay"),
+            (F.col("all_claims") - F.coalesce(F.col(f"{c.stem}_w_claims"), F.lit(0))).alias(f"{c.stem}_wo_claims"),
+        ]
+    return agg.select("*", *derived)
 
 
 def _side_mean(stem: str, side: str, measure: str) -> Column:

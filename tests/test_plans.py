@@ -33,3 +33,17 @@ def test_condition_mart_unpivots_after_aggregating(spark, sf001):
     b = ClaimsBuild.from_extracts(spark, sf001, "2011-01-01")
     text = plan_text(b.condition_analysis)
     assert "Generate" in text and "Expand" not in text
+
+
+def test_mart_aggregations_are_code_generated(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        b = ClaimsBuild.from_extracts(spark, sf001, "2011-01-01")
+        for df in (b.claims_summary, b.beneficiary_outcomes, b.provider_performance, b.condition_analysis):
+            lines = [line for line in plan_text(df).splitlines() if "Aggregate" in line]
+            assert lines
+            for line in lines:
+                assert "ObjectHashAggregate" not in line and "SortAggregate" not in line, line
+                assert "*(" in line, line
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
