@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlens.sources.lake import Lake, checkpoint_root, source_namespace
+from claimlens.sources.lake import Lake
 
 
 @dataclass(frozen=True)
@@ -20,10 +20,14 @@ class StreamLocation:
 
 
 def locate(spark: SparkSession, source_dir: str, name: str, lake: Lake | None = None) -> StreamLocation:
-    """Stable locations: the same input and job name always resume the same checkpoint."""
+    """Stable locations: the same input and job name always resume the same checkpoint.
+
+    The checkpoint sits beside the job's output in the lake, so the two share
+    one lifecycle: removing a lake never leaves a checkpoint that would skip
+    input whose results are gone.
+    """
     lake = lake or Lake.for_source(spark, source_dir)
-    root = checkpoint_root(spark)
-    return StreamLocation(lake.path("stream", name), f"{root}/streams/{source_namespace(lake.root)}/{name}")
+    return StreamLocation(lake.path("stream", name), lake.path("stream", f"_checkpoints/{name}"))
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
