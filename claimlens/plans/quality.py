@@ -220,8 +220,6 @@ def quality_report(build: ClaimsBuild) -> DataFrame:
 
     for d, c in NOT_NULL_CHECKS:
         add(d, f"not_null:{d}.{c}", ERROR, F.count_if(F.col(c).isNull()))
-    for d, c, vals in ACCEPTED_VALUE_CHECKS:
-        add(d, f"accepted_values:{d}.{c}", ERROR, checks.offending_value_count(c, vals))
     add("claims_combined", "future_claim_dates", ERROR, F.count_if(F.col("claim_from_date") > as_of))
     add("claims_combined", "negative_claim_payments", WARN, F.count_if(F.col("claim_payment_amount") < 0))
     add("stage_inpatient_claims", "discharge_before_admission", ERROR,
@@ -243,6 +241,12 @@ def quality_report(build: ClaimsBuild) -> DataFrame:
         n = checks.unique_violations(data[d], c).agg(F.count(F.lit(1)).alias("violations"))
         parts.append(n.select(F.lit(f"unique:{d}.{c}").alias("check_name"), F.lit(ERROR).alias("severity"),
                               "violations"))
+    for d, c, vals in ACCEPTED_VALUE_CHECKS:
+        # A filtered group-by per label column keeps the row-check aggregates above
+        # free of set-valued buffers (and inside whole-stage code generation).
+        n = checks.accepted_value_violations(data[d], c, vals).agg(F.count(F.lit(1)).alias("violations"))
+        parts.append(n.select(F.lit(f"accepted_values:{d}.{c}").alias("check_name"), F.lit(ERROR).alias("severity"),
+                              "violations"))
     for d, c in RELATIONSHIP_CHECKS:
         bad = checks.relationship_violations(data[d], c, build.raw_beneficiaries, "beneficiary_id")
         parts.append(bad.agg(F.count(F.lit(1)).alias("violations")).select(
