@@ -25,6 +25,9 @@ from claimlens.domain import (
 from claimlens.functions.parsing import null_tokens_sql, quote_name
 
 SOURCE_FILE = "_source_file"
+SOURCE_SIZE = "_source_size"
+SOURCE_MTIME = "_source_mtime"
+SOURCE_COLUMNS = (SOURCE_FILE, SOURCE_SIZE, SOURCE_MTIME)
 
 
 def case_insensitive_glob(fragment: str) -> str:
@@ -38,8 +41,8 @@ def read_text_files(spark: SparkSession, root: str, fragment: str, fmt: str = "p
     """All files under ``root`` whose name contains ``fragment`` (any case, any depth).
 
     Every column comes back as a string with a lower-case name; with
-    ``with_source`` the source file path is added as ``_source_file`` (only
-    ingest needs it, and file metadata costs scan work). Raises
+    ``with_source`` the source file's path, size and modification time are
+    added (only ingest needs them, and file metadata costs scan work). Raises
     ``FileNotFoundError`` when no file matches.
     """
     reader = (
@@ -61,7 +64,8 @@ def read_text_files(spark: SparkSession, root: str, fragment: str, fmt: str = "p
         for f in df.schema.fields
     ]
     if with_source:
-        exprs.append(f"_metadata.file_path AS {SOURCE_FILE}")
+        exprs += [f"_metadata.file_path AS {SOURCE_FILE}", f"_metadata.file_size AS {SOURCE_SIZE}",
+                  f"_metadata.file_modification_time AS {SOURCE_MTIME}"]
     return df.selectExpr(*exprs)
 
 
@@ -90,12 +94,12 @@ def conform_extract(df: DataFrame, headers: Mapping[str, str], families: Sequenc
             out.append(f"CAST(NULL AS STRING) AS {quote_name(name)}")
     for col in df.columns:
         lower = col.lower()
-        if lower in headers or lower == SOURCE_FILE:
+        if lower in headers or lower in SOURCE_COLUMNS:
             continue
         if any(fragment in lower for fragment in families):
             out.append(f"{null_tokens_sql(col)} AS {quote_name(lower)}")
-    if keep_source and SOURCE_FILE in df.columns:
-        out.append(SOURCE_FILE)
+    if keep_source:
+        out += [c for c in SOURCE_COLUMNS if c in df.columns]
     return df.selectExpr(*out)
 
 

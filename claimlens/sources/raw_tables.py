@@ -3,7 +3,8 @@
 A raw table is Parquet partitioned by ``_load_id``, a hash of the source file
 path. Writing with dynamic partition overwrite appends new loads and replaces
 the rows of a file that is loaded again, so a rerun after a failure never
-doubles rows.
+doubles rows. A manifest of completed loads (path hash, size, modification
+time) lets a rerun skip files that were already loaded in full.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.sources.extracts import SOURCE_FILE
+from claimlens.sources.extracts import SOURCE_COLUMNS, SOURCE_FILE, SOURCE_MTIME, SOURCE_SIZE
 
 LOAD_ID = "_load_id"
+MANIFEST = "_completed_loads"
 
 
 @dataclass(frozen=True)
@@ -33,27 +35,54 @@ class IngestResult:
         return df.where(F.col(LOAD_ID).isin(*self.load_ids)).select(*self.columns)
 
 
+def _manifest(table_path: str) -> str:
+    # A leading underscore keeps the manifest out of reads of the table itself.
+    return f"{table_path}/{MANIFEST}"
+
+
 def append_load(df: DataFrame, table_path: str) -> IngestResult:
-    """Write conformed rows (with ``_source_file``) to a raw table, replacing their own loads.
+    """Write conformed rows (with source file columns) to a raw table, one partition per file.
 
-    The load ids come from a pass over file metadata only (one id per input
-    file), and the rows written are counted from the written Parquet footers,
-    so neither step reads the data columns again.
+    A file whose path, size and modification time match a completed earlier
+    load is not written again; any other file (new, changed, or left half
+    written by a stopped run) replaces its own partition. The manifest of
+    completed loads has one row per file and is updated only after the write
+    succeeds. Load ids come from a pass over file metadata only, and the rows
+    are counted from the written Parquet footers.
     """
     spark = df.sparkSession
-    columns = tuple(c for c in df.columns if c != SOURCE_FILE)
-    loads = df.withColumn(LOAD_ID, F.substring(F.sha1(F.col(SOURCE_FILE)), 1, 16)).drop(SOURCE_FILE)
-    load_ids = tuple(sorted(r[0] for r in loads.select(LOAD_ID).distinct().collect()))
-    (
-        loads.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_ID)
-        .parquet(table_path)
-    )
+    columns = tuple(c for c in df.columns if c not in SOURCE_COLUMNS)
+    loads = df.withColumn(LOAD_ID, F.substring(F.sha1(F.col(SOURCE_FILE)), 1, 16))
+    # One row per input file.
+    files = {r[0]: (r[1], r[2]) for r in loads.select(LOAD_ID, SOURCE_SIZE, SOURCE_MTIME).distinct().collect()}
+    done = {}
+    if table_exists(spark, _manifest(table_path)):
+        done = {r[0]: (r[1], r[2]) for r in spark.read.parquet(_manifest(table_path)).collect()}
+    pending = sorted(k for k, v in files.items() if done.get(k) != v)
+    if pending:
+        (
+            loads.where(F.col(LOAD_ID).isin(*pending)).drop(*SOURCE_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(LOAD_ID)
+            .parquet(table_path)
+        )
+        completed = {**done, **{k: files[k] for k in pending}}
+        manifest = spark.createDataFrame(
+            [(k, v[0], v[1]) for k, v in sorted(completed.items())],
+            f"{LOAD_ID} string, {SOURCE_SIZE} bigint, {SOURCE_MTIME} timestamp")
+        manifest.write.mode("overwrite").parquet(_manifest(table_path))
+    load_ids = tuple(sorted(files))
     written = spark.read.parquet(table_path).where(F.col(LOAD_ID).isin(*load_ids)).count() if load_ids else 0
     return IngestResult(table_path, load_ids, written, columns)
 
 
+def table_exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def ingest_extract(conformed: DataFrame, table_path: str) -> IngestResult:
     """Ingest conformed extract rows (read with ``keep_source=True``) into ``table_path``."""
     if SOURCE_FILE not in conformed.columns:

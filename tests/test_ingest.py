@@ -64,3 +64,18 @@ def test_ingest_is_idempotent(spark, scratch_dir, sf001):
     assert first.read(spark).count() == expected
     assert spark.read.parquet(lake.raw("beneficiaries")).count() == expected
     assert first.read(spark).columns == list(BENEFICIARY_HEADERS.values())
+
+
+def test_unchanged_files_are_not_rewritten(spark, scratch_dir, sf001):
+    lake = Lake(os.path.join(scratch_dir, "lake"))
+    ingest_raw_table(spark, sf001, "inpatient_claims", lake)
+
+    def part_files():
+        root = lake.raw("inpatient_claims")
+        return sorted(os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs
+                      if f.endswith(".parquet") and "_completed_loads" not in d)
+
+    before = part_files()
+    again = ingest_raw_table(spark, sf001, "inpatient_claims", lake)
+    assert part_files() == before
+    assert again.rows_written == read_inpatient_extract(spark, sf001).count()
