@@ -230,7 +230,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id"
     more than ``most_sorted`` different stretches would burden one task: there
     each passage is counted by a hash of its own, which gives the same result.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Both joins with the texts are on present ids, so that Spark moves the texts once for the two.
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     stretches = texts.select("id", F.explode(_stretches(length)("text")).alias("s")).select("id", "s.*")
     again = stretches.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
     members = stored(stretches.join(again, "run"), "stretches")
