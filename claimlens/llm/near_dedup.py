@@ -177,7 +177,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
     pairs = stored(shared.join(firsts, "key").where("a <> id").select("a", F.col("id").alias("b")).distinct(), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bodies = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(involved, "id"), "bodies")
+    # Near copies grow with the corpus: join them by merging at every size instead of broadcasting them while they are few.
+    bodies = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(involved.hint("merge"), "id"), "bodies")
     compared = pairs.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b").join(
         bodies.select(F.col("id").alias("a"), F.col("body").alias("body_a")), "a")
     similar = compared.select("a", "b", aligned_similarity(F.col("body_a"), F.col("body_b"), least).alias("similarity"))
