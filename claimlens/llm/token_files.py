@@ -66,19 +66,23 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, shard, ids, start``; ``start`` counts the ids of all documents before this one.
+    """``doc_id, shard, n_tokens, ids`` as ``write_token_files`` wrote them."""
+    return spark.read.schema("doc_id long, shard int, n_tokens int, ids array<int>").orc(path)
+
+
+def with_starts(rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``doc_id, shard, n_tokens``) and ``start``, the number of ids of all documents before each.
 
     Shards are numbered in document order, so their totals (one row each) give
     every shard's first position, and a running sum inside each shard the rest.
+    Leave out the ids first where they are not needed: all columns move.
     """
-    rows = spark.read.schema("doc_id long, shard int, n_tokens int, ids array<int>").orc(path)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     firsts = totals.select("shard", F.coalesce(F.sum("total").over(earlier.orderBy("shard")), F.lit(0)).alias("first"))
     within = F.coalesce(F.sum("n_tokens").over(earlier.partitionBy("shard").orderBy("doc_id")), F.lit(0))
-    starts = rows.select("doc_id", "shard", within.alias("within")).join(firsts, "shard")
-    return rows.join(starts.select("doc_id", (F.col("first") + F.col("within")).alias("start")), "doc_id").select(
-        "doc_id", "shard", "ids", "start")
+    placed = rows.withColumn("within", within).join(firsts, "shard")
+    return placed.withColumn("start", F.col("first") + F.col("within")).drop("first", "within")
 
 
 def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -86,5 +90,6 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str |
     definition = vocabulary_text(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     path = scratch_path(spark, "token-files")
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), path, definition, end_id=2)
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_checksum("ids").alias("ids_crc32"))
+    read = read_token_files(spark, path).select(
+        "doc_id", "shard", F.size("ids").cast("long").alias("n_tokens"), ids_checksum("ids").alias("ids_crc32"))
+    return with_starts(read).select("doc_id", "start", "n_tokens", "ids_crc32")

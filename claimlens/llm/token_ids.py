@@ -66,19 +66,52 @@ class SpacedEncoder:
         return self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:]))
 
 
-def _ascii_word(piece: str) -> bool:
-    return piece.isascii() and piece.isalpha()
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(256 + i) for i, byte in enumerate(hidden)}
 
 
-def _word_encoder(tokenizer, as_word):
-    """Ids of a piece: plain words, with or without a comma or full stop, go straight to the model."""
-    def model_ids(word):
-        return [token.id for token in tokenizer.model.tokenize(word)]
+_BYTE_LETTERS = _byte_letters()
+_MARKS = "!#$%&*+,-./:;=?@^_~)]}>|\""  # no apostrophe: some endings begin with one
+
+
+def _latin_word(word: str) -> bool:
+    """Whether ``word`` is all letters, and those are in Latin-1, where normalisation changes nothing."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
+
+class _Marks(dict):
+    """Ids of runs of punctuation, which end words in many texts."""
+
+    def __init__(self, model):
+        super().__init__({"": []})
+        self.model = model
+
+    def __missing__(self, run):
+        ids = self[run] = [token.id for token in self.model(run)]
+        return ids
+
+
+def _word_encoder(tokenizer, lower: bool):
+    """Ids of a piece: plain words and the punctuation after them go straight to the model, line by line."""
+    model = tokenizer.model.tokenize
+    marks = _Marks(model)
+    line_break = tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode(piece: str) -> list[int]:
-        word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") else (piece, "")
-        if _ascii_word(word.removeprefix(" ")):
-            return model_ids(as_word(word)) + (model_ids(mark) if mark else [])
+        line, end, rest = piece.partition("\n")
+        if end and line[-1:].strip() and rest[:1].strip():  # no other blanks that could join the line break
+            return encode(line) + line_break + encode(rest)
+        word = piece.rstrip(_MARKS)
+        if _latin_word(word[1:] if word[:1] == " " else word) and len(piece) - len(word) < 8:
+            mark = piece[len(word):]
+            if lower:
+                word = word.lower()
+            if not word.isascii() or word[0] == " ":
+                word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            return [token.id for token in model(word)] + marks[mark]
         return tokenizer.encode(piece, add_special_tokens=False).ids
 
     return encode
@@ -95,15 +128,23 @@ def _library_tokenizer(definition: str):
 @lru_cache(maxsize=2)
 def byte_level_encoder(definition: str):
     """Text to id bytes for a byte-level vocabulary of the ``tokenizers`` library (its JSON text)."""
-    blank = "Ġ"  # how byte-level vocabularies write a space
-    return SpacedEncoder(_word_encoder(_library_tokenizer(definition), lambda word: word.replace(" ", blank)))
+    return SpacedEncoder(_word_encoder(_library_tokenizer(definition), lower=False))
 
 
 @lru_cache(maxsize=2)
 def word_end_encoder(definition: str):
     """Text to id bytes for a lower-case vocabulary with word ends, which drops blanks."""
-    pieces = PieceIds(_word_encoder(_library_tokenizer(definition), str.lower))
-    return lambda text: b"".join(map(pieces.__getitem__, text.split(" ")))
+    pieces = PieceIds(_word_encoder(_library_tokenizer(definition), lower=True))
+
+    def encode(text: str) -> bytes:
+        try:
+            text.encode("latin-1")
+            text = text.lower()  # as the vocabulary does, and fewer different pieces; beyond Latin-1 rules differ
+        except UnicodeEncodeError:
+            pass
+        return b"".join(map(pieces.__getitem__, text.split(" ")))
+
+    return encode
 
 
 def vocabulary_text(spark: SparkSession, path: str) -> str:
