@@ -8,46 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import quality
 from claimlens.plans.build import ClaimsBuild
-from claimlens.sources import Lake
-from claimlens.tuning import input_bytes
 
 
 def _build(spark: SparkSession, source_dir: str, as_of=None) -> ClaimsBuild:
     return ClaimsBuild.from_extracts(spark, source_dir, as_of)
 
 
-# Inputs at least this large write their shared datasets to the lake; smaller ones cache them.
-LAKE_SHARING_BYTES = 8 * 1024 ** 3
-
-
-def _materialized(spark: SparkSession, source_dir: str, as_of=None, lake: Lake | None = None) -> ClaimsBuild:
-    """A build whose shared intermediate datasets are computed once.
-
-    Large inputs write them to the lake (column-pruned re-reads, no recomputation
-    after a lost executor); small ones keep them in the executors' cache, where a
-    write would cost more than it saves.
-    """
+def _materialized(spark: SparkSession, source_dir: str, as_of=None) -> ClaimsBuild:
+    """A build whose staged and intermediate datasets are written once and read from there."""
     build = _build(spark, source_dir, as_of)
-    if input_bytes(spark, source_dir) >= LAKE_SHARING_BYTES:
-        build.materialize(lake or Lake.for_source(spark, source_dir))
-    else:
-        build.persist_shared()
+    build.materialize()
     return build
 
 
-def _evaluated(build: ClaimsBuild, report: DataFrame) -> DataFrame:
-    """Evaluate a small (fixed-size) report once, release any cache, return its rows as a DataFrame."""
-    try:
-        rows = report.collect()
-    finally:
-        build.release()
-    return report.sparkSession.createDataFrame(rows, report.schema)
-
-
-def not_null_violations(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violating row counts of the 19 declared not-null checks, zeros included (one shared build)."""
-    build = _materialized(spark, source_dir, lake=lake)
-    return _evaluated(build, quality.not_null_report(build))
+    return quality.not_null_report(_materialized(spark, source_dir))
 
 
 def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,13 +72,10 @@ def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_claims(b.claims, b.people)
 
 
-def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
-                   lake: Lake | None = None) -> DataFrame:
+def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """All 40 checks with violation counts and pass, warn or error status.
 
-    The datasets several checks read are computed once (written to the lake
-    for large inputs, cached for small ones), so every check sees one
+    The datasets several checks read are written once, so every check sees one
     consistent build.
     """
-    build = _materialized(spark, source_dir, as_of, lake)
-    return _evaluated(build, quality.quality_report(build))
+    return quality.quality_report(_materialized(spark, source_dir, as_of))

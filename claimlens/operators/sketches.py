@@ -33,5 +33,12 @@ def approx_quantiles(c: Column | str, probabilities: Sequence[float],
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same seed and input, same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row independently with probability ``fraction``; same seed and rows, same sample.
+
+    The draw depends on a row's values alone, not on files or partitions.
+    Repeated rows are counted, and each copy has a draw of its own.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    draw = lambda copy: F.pmod(F.xxhash64(F.lit(seed), copy, *df.columns), F.lit(1 << 30)) < int(fraction * (1 << 30))
+    kept = F.filter(F.sequence(F.lit(1).cast("long"), F.col("_copies")), draw)
+    return counted.withColumn("_copy", F.explode(kept)).select(*df.columns)

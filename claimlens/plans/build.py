@@ -2,7 +2,7 @@
 
 ``ClaimsBuild`` holds the three raw DataFrames and derives each dataset once,
 lazily, so marts, checks and analyses built from the same object share their
-upstream plans (and, after ``persist_shared``, their computed rows).
+upstream plans (and, after ``materialize``, their computed rows).
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import intermediate, marts, staging
 from claimlens.sources import Lake, read_beneficiary_extract, read_inpatient_extract, read_outpatient_extract
 from claimlens.sources.extracts import conform_extract, read_text_files
 from claimlens.sources.raw_tables import IngestResult, ingest_extract
+from claimlens.sources.scratch import stored
 from claimlens.domain import (
     BENEFICIARY_FILE,
     BENEFICIARY_HEADERS,
@@ -54,7 +54,6 @@ class ClaimsBuild:
     raw_outpatient: DataFrame
     as_of: dt.date | str | None = None
     loads: dict[str, IngestResult] = field(default_factory=dict)
-    _persisted: list[DataFrame] = field(default_factory=list)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
@@ -132,34 +131,16 @@ class ClaimsBuild:
             "condition_analysis": lambda: self.condition_analysis,
         }[name]()
 
-    def materialize(self, lake: Lake) -> None:
-        """Write the datasets several outputs read to the lake and read them back.
+    def materialize(self) -> None:
+        """Write the datasets several outputs read, once each, and read them back.
 
-        Claims, claims with people, enriched people and providers are written
-        once as Parquet (full overwrite) under the lake's ``intermediate``
-        layer; every later mart and check reads only the columns it needs, and
-        a lost executor costs a re-read, not a recomputation of the lineage.
-        Call before deriving marts or checks from this build.
+        Staged and intermediate datasets become scratch tables in the shared
+        checkpoint folder, each computed from those before it. Every later mart
+        and check reads only the columns it needs, and a lost executor costs a
+        re-read. Call before deriving marts or checks from this build.
         """
-        spark = self.raw_beneficiaries.sparkSession
-        for name in ("claims", "claims_with_beneficiary", "enriched", "providers"):
-            path = lake.path("intermediate", name)
-            getattr(self, name).write.mode("overwrite").parquet(path)
-            self.__dict__[name] = spark.read.parquet(path)
-
-    def persist_shared(self) -> None:
-        """Keep the datasets several outputs read (claims with people, enriched people, providers).
-
-        Memory-and-disk, so a lost executor's blocks are recomputed from lineage.
-        """
-        for df in (self.claims, self.claims_with_beneficiary, self.enriched, self.providers):
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(df)
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        for name in ("people", "inpatient", "outpatient", "claims", "claims_with_beneficiary", "enriched", "providers"):
+            self.__dict__[name] = stored(getattr(self, name), name)
 
 
 MART_NAMES = ("claims_summary", "beneficiary_outcomes", "provider_performance", "condition_analysis")

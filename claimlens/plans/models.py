@@ -132,20 +132,24 @@ def claim_payment_anomaly_scores(claims: DataFrame) -> DataFrame:
 
     The expected payment is the peers' median and the scale their median
     absolute deviation (both sketch quantiles, so a huge peer group costs no
-    more than a small one); ``anomaly_score`` is the robust z-score. The
+    more than a small one); ``anomaly_score`` is the robust z-score. Claims
+    without a DRG, as all outpatient ones, are peers of each other. There are at
+    most a few thousand peer groups (types, three-character codes and bands), so
+    their table is broadcast. The
     provider's mean score shows whether a provider is unusual overall.
     """
     paid = claims.where(F.col("claim_payment_amount").isNotNull()).withColumn(
-        "payment", F.col("claim_payment_amount").cast("double")).withColumn("stay_band", stay_band(F.col("duration_days")))
-    peers = ["claim_type", "drg_code", "stay_band"]
+        "payment", F.col("claim_payment_amount").cast("double")).withColumn("stay_band", stay_band(F.col("duration_days"))).withColumn(
+        "peer_drg", F.coalesce("drg_code", F.lit("")))
+    peers = ["claim_type", "peer_drg", "stay_band"]
     medians = paid.groupBy(*peers).agg(
         F.percentile_approx("payment", 0.5, QUANTILE_ACCURACY).alias("expected_payment"),
         F.count(F.lit(1)).alias("peer_claims"))
-    with_median = paid.join(medians, peers, "left")
+    with_median = paid.join(F.broadcast(medians), peers, "left")
     spreads = with_median.groupBy(*peers).agg(
         F.percentile_approx(F.abs(F.col("payment") - F.col("expected_payment")), 0.5, QUANTILE_ACCURACY).alias("mad"),
         F.avg(F.abs(F.col("payment") - F.col("expected_payment"))).alias("mean_abs_dev"))
-    scored = with_median.join(spreads, peers, "left")
+    scored = with_median.join(F.broadcast(spreads), peers, "left")
     scale = F.when(F.col("mad") > 0, F.col("mad") * 1.4826).when(F.col("mean_abs_dev") > 0,
                                                                  F.col("mean_abs_dev") * 1.2533)
     score = F.when(scale.isNotNull(), (F.col("payment") - F.col("expected_payment")) / scale).otherwise(F.lit(0.0))

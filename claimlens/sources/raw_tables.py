@@ -1,86 +1,104 @@
-"""Idempotent loads into raw tables.
-
-A raw table is Parquet partitioned by ``_load_id``, a hash of the source file
-path. Writing with dynamic partition overwrite appends new loads and replaces
-the rows of a file that is loaded again, so a rerun after a failure never
-doubles rows. A manifest of completed loads (path hash, size, modification
-time) lets a rerun skip files that were already loaded in full.
+"""Loads of extract files into raw tables that survive stops, parallel jobs and new columns.
+
+A raw table has two folders. ``data`` holds the rows of each load in a folder of
+its own, ``commits`` one small manifest per finished load: the source's files
+(a hash of the path, size, modification time) and the load with each file's
+rows. Nothing is ever overwritten, and a manifest appears by a rename once all
+its rows are written. So a stopped load leaves rows that no manifest names, and
+jobs that load the same files at the same time each read a whole load.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.sources.extracts import SOURCE_COLUMNS, SOURCE_FILE, SOURCE_MTIME, SOURCE_SIZE
 
-LOAD_ID = "_load_id"
-MANIFEST = "_completed_loads"
+FILE_ID = "_file_id"
+LOAD = "_load"
+_MANIFEST = f"{FILE_ID} string, {SOURCE_SIZE} bigint, {SOURCE_MTIME} timestamp, {LOAD} string, committed timestamp"
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm_path = _file_system(spark, path)
+    return fs.exists(jvm_path)
+
+
+def _manifests(spark: SparkSession, table_path: str) -> DataFrame:
+    commits = f"{table_path}/commits"
+    if not table_exists(spark, commits):
+        return spark.createDataFrame([], _MANIFEST)
+    return spark.read.schema(_MANIFEST).option("recursiveFileLookup", "true").parquet(commits)
+
+
+def _rows_of(files: DataFrame, table_path: str) -> DataFrame:
+    """The rows of ``files`` (``FILE_ID, LOAD``), with the columns of all their loads."""
+    spark = files.sparkSession
+    loads = [r[0] for r in files.select(LOAD).distinct().collect()]  # one per load, not per file
+    data = spark.read.option("mergeSchema", "true").parquet(*[f"{table_path}/data/{load}" for load in sorted(loads)])
+    return data.join(files.select(FILE_ID, LOAD), [FILE_ID, LOAD], "left_semi")
 
 
 @dataclass(frozen=True)
 class IngestResult:
-    """Outcome of one load: where it went, which partitions and how many rows."""
+    """One load: its raw table, its manifest, the columns of its extract and how many rows it has."""
 
     table_path: str
-    load_ids: tuple[str, ...]
+    manifest_path: str
     rows_written: int
     columns: tuple[str, ...]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of this load, read back from the raw table (partition-pruned)."""
-        df = spark.read.parquet(self.table_path)
-        return df.where(F.col(LOAD_ID).isin(*self.load_ids)).select(*self.columns)
+        """The rows of this load."""
+        return _rows_of(spark.read.schema(_MANIFEST).parquet(self.manifest_path), self.table_path).select(*self.columns)
 
 
-def _manifest(table_path: str) -> str:
-    # A leading underscore keeps the manifest out of reads of the table itself.
-    return f"{table_path}/{MANIFEST}"
+def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """All rows of a raw table: of every source file ever loaded, its latest version."""
+    newest = Window.partitionBy(FILE_ID).orderBy(F.desc("committed"), F.desc(LOAD))
+    files = _manifests(spark, table_path).withColumn("n", F.row_number().over(newest)).where("n = 1")
+    return _rows_of(files, table_path).drop(FILE_ID, LOAD)
 
 
 def append_load(df: DataFrame, table_path: str) -> IngestResult:
-    """Write conformed rows (with source file columns) to a raw table, one partition per file.
-
-    A file whose path, size and modification time match a completed earlier
-    load is not written again; any other file (new, changed, or left half
-    written by a stopped run) replaces its own partition. The manifest of
-    completed loads has one row per file and is updated only after the write
-    succeeds. Load ids come from a pass over file metadata only, and the rows
-    are counted from the written Parquet footers.
+    """Load conformed rows (with source file columns) into a raw table.
+
+    A file whose path, size and modification time match an earlier finished
+    load keeps the rows of that load; all others are written anew.
     """
     spark = df.sparkSession
+    load = f"load-{uuid.uuid4().hex}"
     columns = tuple(c for c in df.columns if c not in SOURCE_COLUMNS)
-    loads = df.withColumn(LOAD_ID, F.substring(F.sha1(F.col(SOURCE_FILE)), 1, 16))
-    # One row per input file.
-    files = {r[0]: (r[1], r[2]) for r in loads.select(LOAD_ID, SOURCE_SIZE, SOURCE_MTIME).distinct().collect()}
-    done = {}
-    if table_exists(spark, _manifest(table_path)):
-        done = {r[0]: (r[1], r[2]) for r in spark.read.parquet(_manifest(table_path)).collect()}
-    pending = sorted(k for k, v in files.items() if done.get(k) != v)
-    if pending:
-        (
-            loads.where(F.col(LOAD_ID).isin(*pending)).drop(*SOURCE_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_ID)
-            .parquet(table_path)
-        )
-        completed = {**done, **{k: files[k] for k in pending}}
-        manifest = spark.createDataFrame(
-            [(k, v[0], v[1]) for k, v in sorted(completed.items())],
-            f"{LOAD_ID} string, {SOURCE_SIZE} bigint, {SOURCE_MTIME} timestamp")
-        manifest.write.mode("overwrite").parquet(_manifest(table_path))
-    load_ids = tuple(sorted(files))
-    written = spark.read.parquet(table_path).where(F.col(LOAD_ID).isin(*load_ids)).count() if load_ids else 0
-    return IngestResult(table_path, load_ids, written, columns)
-
-
-def table_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    file_id = F.sha1(F.col(SOURCE_FILE))
+    files = df.select(*SOURCE_COLUMNS).distinct().select(file_id.alias(FILE_ID), SOURCE_SIZE, SOURCE_MTIME)
+    known = _manifests(spark, table_path).groupBy(FILE_ID, SOURCE_SIZE, SOURCE_MTIME).agg(F.min(LOAD).alias("earlier"))
+    manifest = files.join(known, [FILE_ID, SOURCE_SIZE, SOURCE_MTIME], "left").select(
+        FILE_ID, SOURCE_SIZE, SOURCE_MTIME, F.coalesce("earlier", F.lit(load)).alias(LOAD), F.current_timestamp().alias("committed"))
+
+    prepared = f"{table_path}/prepared/{load}"  # one row per file
+    manifest.write.parquet(prepared)
+    manifest = spark.read.schema(_MANIFEST).parquet(prepared)
+    fresh = manifest.where(F.col(LOAD) == load).select(FILE_ID, LOAD)
+    if not fresh.isEmpty():
+        rows = df.withColumn(FILE_ID, file_id).drop(*SOURCE_COLUMNS)
+        rows.join(fresh, FILE_ID).write.parquet(f"{table_path}/data/{load}")
+
+    committed = f"{table_path}/commits/{load}"
+    fs, target = _file_system(spark, committed)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_file_system(spark, prepared)[1], target):
+        raise OSError(f"could not commit {committed}")
+    result = IngestResult(table_path, committed, 0, columns)
+    return IngestResult(table_path, committed, result.read(spark).count(), columns)
 
 
 def ingest_extract(conformed: DataFrame, table_path: str) -> IngestResult:

@@ -101,7 +101,7 @@ def stream_provider_running_totals(spark: SparkSession, source_dir: str, lake: L
     return _read_or_empty(spark, loc.table, spark.read.parquet, totals.schema)
 
 
-def _quality_rows(stream: DataFrame, kind: str, as_of) -> DataFrame:
+def _quality_rows(stream: DataFrame, kind: str) -> DataFrame:
     rejected = F.col("claim_id").isNull() | F.col("beneficiary_id").isNull()
     payment = parse_money(F.col("claim_payment_amount"))
     primary = parse_money(F.col("primary_payer_paid_amount"))
@@ -110,8 +110,9 @@ def _quality_rows(stream: DataFrame, kind: str, as_of) -> DataFrame:
     else:
         late_discharge = F.lit(False)
     return stream.select(
+        parse_date(F.col("claim_from_date")).alias("claim_date"),
         rejected.alias("rejected"),
-        (~rejected & (parse_date(F.col("claim_from_date")) > as_of_column(as_of))).alias("future"),
+        (~rejected).alias("staged"),
         (~rejected & (payment < 0)).alias("negative"),
         (~rejected & late_discharge).alias("discharge"),
         (~rejected & (payment_ratio(primary, payment) > 1)).alias("ratio"),
@@ -121,21 +122,27 @@ def _quality_rows(stream: DataFrame, kind: str, as_of) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                           lake: Lake | None = None, fmt: str = "parquet",
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running counts of rejected and suspicious claim rows (a five-row table)."""
-    loc = locate(spark, source_dir, "quality_counts", lake)
-    rows = _quality_rows(extract_stream(spark, source_dir, "inpatient", fmt, max_files_per_trigger), "inpatient",
-                         as_of).unionByName(
-        _quality_rows(extract_stream(spark, source_dir, "outpatient", fmt, max_files_per_trigger), "outpatient", as_of))
-    names = {"rejected": "rejected_rows", "future": "future_claim_dates", "negative": "negative_claim_payments",
-             "discharge": "discharge_before_admission", "ratio": "payment_ratio_above_one"}
-    counts = rows.agg(*[F.count_if(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in names])
+    """Running counts of rejected and suspicious claim rows (five rows).
+
+    Counts are kept per claim date, so every call applies its own ``as_of``.
+    """
+    loc = locate(spark, source_dir, "quality_counts_by_date", lake)
+    kinds = ("inpatient", "outpatient")
+    inpatient, outpatient = (_quality_rows(extract_stream(spark, source_dir, kind, fmt, max_files_per_trigger), kind) for kind in kinds)
+    flags = ("rejected", "staged", "negative", "discharge", "ratio")
+    counts = inpatient.unionByName(outpatient).groupBy("claim_date").agg(
+        *[F.count_if(F.coalesce(F.col(flag), F.lit(False))).alias(flag) for flag in flags])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        listed = explode_rows(batch, [], [{"check_name": F.lit(n), "violations": F.col(c)} for c, n in names.items()])
-        listed.write.mode("overwrite").parquet(loc.table)
+        batch.write.mode("overwrite").parquet(loc.table)
 
     run_until_caught_up(counts, loc.checkpoint, on_batch, output_mode="complete")
-    return _read_or_empty(spark, loc.table, spark.read.parquet, "check_name string, violations bigint")
+    by_date = _read_or_empty(spark, loc.table, spark.read.parquet, counts.schema)
+    totals = by_date.withColumn("future", F.when(F.col("claim_date") > as_of_column(as_of), F.col("staged")))
+    names = {"rejected": "rejected_rows", "future": "future_claim_dates", "negative": "negative_claim_payments",
+             "discharge": "discharge_before_admission", "ratio": "payment_ratio_above_one"}
+    totals = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    return explode_rows(totals, [], [{"check_name": F.lit(n), "violations": F.col(c)} for c, n in names.items()])
 
 
 def merge_claims_by_key(spark: SparkSession, source_dir: str, buckets: int = 64, lake: Lake | None = None,

@@ -10,6 +10,8 @@ broadcast only after their size is measured at runtime.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,25 +31,28 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 def recommended_settings(total_bytes: int, cores: int, target_partition_bytes: int = 256 * MB) -> dict[str, str]:
     """Settings for a build over ``total_bytes`` of extracts on ``cores`` executor cores."""
     partitions = max(2 * cores, math.ceil(total_bytes * SHUFFLE_EXPANSION / target_partition_bytes))
-    split = 512 * MB if total_bytes > 10 * 1024 * MB * cores else 128 * MB
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.files.maxPartitionBytes": str(256 * MB),
     }
 
 
-def tune_for_input(spark: SparkSession, source_dir: str, target_partition_bytes: int = 256 * MB) -> dict[str, str]:
-    """Apply :func:`recommended_settings` for ``source_dir``, keeping anything set at launch."""
+@contextmanager
+def tuned_for_input(spark: SparkSession, source_dir: str, target_partition_bytes: int = 256 * MB) -> Iterator[dict[str, str]]:
+    """Apply :func:`recommended_settings` for ``source_dir`` inside the block, keeping anything set at launch."""
     launch = spark.sparkContext.getConf()
     settings = recommended_settings(input_bytes(spark, source_dir), spark.sparkContext.defaultParallelism,
                                     target_partition_bytes)
-    applied = {}
-    for key, value in settings.items():
-        if not launch.contains(key):
+    applied = {key: value for key, value in settings.items() if not launch.contains(key)}
+    before = {key: spark.conf.get(key, None) for key in applied}
+    try:
+        for key, value in applied.items():
             spark.conf.set(key, value)
-            applied[key] = value
-    return applied
+        yield applied
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

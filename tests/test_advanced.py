@@ -137,7 +137,7 @@ def test_top_codes(build):
 
 def test_sample_is_reproducible_and_bounded(build):
     a = advanced.sampled_claim_audit(build.claims, 0.2, 7)
-    b = advanced.sampled_claim_audit(build.claims, 0.2, 7)
+    b = advanced.sampled_claim_audit(build.claims.repartition(11), 0.2, 7)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     for kind in ("inpatient", "outpatient"):
         n = build.claims.where(F.col("claim_type") == kind).count()

@@ -1,13 +1,15 @@
 """Extract discovery, header handling, missing-value tokens and idempotent loads."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from claimlens.domain import BENEFICIARY_HEADERS, INPATIENT_HEADERS
 from claimlens.plans.build import ingest_raw_table
-from claimlens.sources import Lake, read_beneficiary_extract, read_inpatient_extract
+from claimlens.sources import Lake, raw_tables, read_beneficiary_extract, read_inpatient_extract
 from claimlens.sources.extracts import find_extract
+from claimlens.sources.raw_tables import read_raw_table
 from tests.files import write_parquet
 
 
@@ -62,7 +64,7 @@ def test_ingest_is_idempotent(spark, scratch_dir, sf001):
     expected = read_beneficiary_extract(spark, sf001).count()
     assert first.rows_written == second.rows_written == expected
     assert first.read(spark).count() == expected
-    assert spark.read.parquet(lake.raw("beneficiaries")).count() == expected
+    assert read_raw_table(spark, lake.raw("beneficiaries")).count() == expected
     assert first.read(spark).columns == list(BENEFICIARY_HEADERS.values())
 
 
@@ -73,9 +75,40 @@ def test_unchanged_files_are_not_rewritten(spark, scratch_dir, sf001):
     def part_files():
         root = lake.raw("inpatient_claims")
         return sorted(os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs
-                      if f.endswith(".parquet") and "_completed_loads" not in d)
+                      if f.endswith(".parquet") and "/data/" in d)
 
     before = part_files()
     again = ingest_raw_table(spark, sf001, "inpatient_claims", lake)
     assert part_files() == before
     assert again.rows_written == read_inpatient_extract(spark, sf001).count()
+
+
+def test_a_stopped_load_leaves_no_trace(spark, scratch_dir, sf001, monkeypatch):
+    lake = Lake(os.path.join(scratch_dir, "lake"))
+    expected = read_inpatient_extract(spark, sf001).count()
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    for step in ("_file_system", "_manifests"):  # after the rows are written, and before
+        with monkeypatch.context() as patch:
+            real, calls = getattr(raw_tables, step), []
+            limit = 2 if step == "_file_system" else 0
+            patch.setattr(raw_tables, step, lambda *a: (calls.append(1), real(*a) if len(calls) < limit else stop())[1])
+            with pytest.raises(KeyboardInterrupt):
+                ingest_raw_table(spark, sf001, "inpatient_claims", lake)
+        assert ingest_raw_table(spark, sf001, "inpatient_claims", lake).rows_written == expected
+    assert read_raw_table(spark, lake.raw("inpatient_claims")).count() == expected
+
+
+def test_parallel_loads_and_new_code_columns(spark, scratch_dir):
+    # Made-up rows: a second file brings one more diagnosis column.
+    source, lake = os.path.join(scratch_dir, "in"), Lake(os.path.join(scratch_dir, "lake"))
+    write_parquet(os.path.join(source, "inpatient_claims_1.parquet"), [{"clm_id": "1", "icd9_dgns_cd_1": "V1"}], ["clm_id", "icd9_dgns_cd_1"])
+    with ThreadPoolExecutor(4) as pool:
+        loads = list(pool.map(lambda _: ingest_raw_table(spark, source, "inpatient_claims", lake), range(4)))
+    assert [load.read(spark).count() for load in loads] == [1] * 4
+    write_parquet(os.path.join(source, "inpatient_claims_2.parquet"), [{"clm_id": "2", "icd9_dgns_cd_2": "V2"}], ["clm_id", "icd9_dgns_cd_2"])
+    rows = ingest_raw_table(spark, source, "inpatient_claims", lake).read(spark).select("claim_id", "icd9_dgns_cd_1", "icd9_dgns_cd_2")
+    assert sorted(map(tuple, rows.collect())) == [("1", "V1", None), ("2", None, "V2")]
+    assert read_raw_table(spark, lake.raw("inpatient_claims")).count() == 2

@@ -1,6 +1,7 @@
 """Models scored on held-out people, exact labels and brute-force statistics."""
 
 import statistics
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -61,3 +62,17 @@ def test_anomaly_scores_use_peer_medians(build):
     for r in group:
         if r.payment_scale:
             assert r.anomaly_score == pytest.approx((float(r.claim_payment_amount) - expected) / r.payment_scale)
+
+
+def test_claims_without_diagnosis_group_have_peers(build):
+    rows = models.claim_payment_anomaly_scores(build.claims).where(F.col("claim_type") == "outpatient").collect()
+    bands = {}
+    for r in rows:
+        bands.setdefault(r.stay_band, []).append(r)
+    for peers in bands.values():
+        paid = sorted(float(r.claim_payment_amount) for r in peers)
+        assert {r.peer_claims for r in peers} == {len(paid)}
+        expected, = {r.expected_payment for r in peers}
+        assert bisect_left(paid, expected) <= 0.51 * len(paid) + 1
+        assert len(paid) - bisect_right(paid, expected) <= 0.51 * len(paid) + 1
+    assert len({r.anomaly_score for r in rows}) > 10
