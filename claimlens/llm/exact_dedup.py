@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.sources.scratch import stored
+
 
 def fold_ascii_case(text: Column) -> Column:
     """``text`` with A-Z lower-cased and nothing else changed; null counts as empty."""
@@ -39,7 +41,7 @@ def exact_groups(
     rows = rows.withColumn("hash", content_hash("body"))
 
     groups = rows.groupBy("hash").agg(best("id").alias("keep_id"), F.count(F.lit(1)).alias("members"))
-    shared = rows.join(groups.where("members > 1"), "hash")
+    shared = stored(rows.join(groups.where("members > 1"), "hash"), "copies")  # compared in several steps: move the texts once
     keepers = shared.where("id = keep_id").select("hash", F.col("body").alias("keep_body"))
     collided = shared.join(keepers, "hash").where("body <> keep_body").select("id", "hash", "body")
 
