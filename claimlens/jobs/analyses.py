@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import analyses as A
+from claimlens.plans import histories
 from claimlens.plans.build import ClaimsBuild
 
 
@@ -128,3 +129,15 @@ def top_cost_beneficiaries_by_state(spark: SparkSession, source_dir: str, as_of:
 def provider_state_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provider share of each state's claims, ranked within the state."""
     return A.provider_state_market_share(_build(spark, source_dir).claims_with_beneficiary)
+
+
+def consolidated_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per claim: repeats dropped, segments added up."""
+    b = _build(spark, source_dir)
+    return histories.consolidated_claims(b.inpatient, b.outpatient)
+
+
+def inpatient_episode_costs(spark: SparkSession, source_dir: str, window_days: int = 90) -> DataFrame:
+    """Cost of hospital stays with all care up to ``window_days`` after discharge."""
+    b = _build(spark, source_dir)
+    return histories.inpatient_episode_costs(b.inpatient, b.outpatient, window_days)

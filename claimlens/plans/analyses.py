@@ -3,6 +3,9 @@ providers, calendars, code frequencies, readmissions and rankings."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import itertools
 
 from pyspark.sql import Column, DataFrame, Window
@@ -223,10 +226,9 @@ def provider_yearly_growth(claims: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("claims"),
         F.sum("claim_payment_amount").cast(TOTAL).alias("total_payments"),
     )
-    prior = yearly.select(F.col("provider_id").alias("p_provider"), (F.col("claim_year") + 1).alias("p_year"),
-                          F.col("claims").alias("prior_year_claims"))
-    joined = yearly.join(prior, (F.col("provider_id") == F.col("p_provider")) & (F.col("claim_year") == F.col("p_year")),
-                         "left")
+    before = Window.partitionBy("provider_id").orderBy("claim_year")  # one row per year
+    joined = yearly.withColumn("prior_year_claims", F.when(
+        F.lag("claim_year").over(before) == F.col("claim_year") - 1, F.lag("claims").over(before)))
     return joined.select(
         "provider_id", "claim_year", "claims", "total_payments", "prior_year_claims",
         rate_half_up(F.col("claims") - F.col("prior_year_claims"), F.col("prior_year_claims"), 100).alias(
@@ -264,20 +266,36 @@ def state_claims_rollup(claims_with_people: DataFrame) -> DataFrame:
                          "claims", "patients", "total_payments")
 
 
-def payment_percentiles_by_claim_type(claims: DataFrame) -> DataFrame:
+def payment_percentiles_by_claim_type(claims: DataFrame, span: int = 100) -> DataFrame:
     """Exact median, 90th and 99th percentile of claim payment per claim type and year.
 
-    Spark's exact ``percentile`` keeps a count per distinct amount, so its state
-    is bounded by the number of distinct amounts, not by rows.
+    Claims are counted per ``span`` of payment first. Running totals over those
+    counts tell which spans hold the wanted ranks, and only their amounts are
+    ranked one by one. So no task sees all amounts of a group.
     """
-    paid = claims.where(F.col("claim_payment_amount").isNotNull())
-    agg = paid.groupBy("claim_type", "claim_year").agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.percentile(F.col("claim_payment_amount"), [0.5, 0.9, 0.99]).alias("p"),
-    )
-    return agg.select("claim_type", "claim_year", "claims",
-                      *[F.col("p")[i].cast("double").alias(n)
-                        for i, n in enumerate(("p50_payment", "p90_payment", "p99_payment"))])
+    shares = {"p50_payment": 0.5, "p90_payment": 0.9, "p99_payment": 0.99}
+    keys, amount = ["claim_type", "claim_year"], F.col("claim_payment_amount")
+    counts = claims.where(amount.isNotNull()).groupBy(*keys, F.floor(amount / span).alias("span"), amount.alias("amount")).agg(
+        F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*keys)
+    spans = counts.groupBy(*keys, "span").agg(F.sum("n").alias("held")).select(
+        *keys, "span", "held", F.sum("held").over(group).alias("claims"),
+        (F.sum("held").over(group.orderBy("span")) - F.col("held")).alias("before"))
+    rank = {name: (F.col("claims") - 1) * F.lit(share) for name, share in shares.items()}
+    holds = lambda place, first, n: (first <= place) & (place < first + n)
+    wanted = [place for r in rank.values() for place in (F.floor(r), F.ceil(r))]
+    needed = spans.where(reduce(or_, (holds(place, F.col("before"), F.col("held")) for place in wanted)))
+
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in (*keys, "span")]
+    amounts = counts.alias("c").join(needed.alias("s"), same).select(*[f"c.{k}" for k in (*keys, "span")], "amount", "n", "claims", "before")
+    within = F.sum("n").over(Window.partitionBy(*keys, "span").orderBy("amount")) - F.col("n")
+    ranked = amounts.withColumn("first", F.col("before") + within)
+    at = lambda place: F.max(F.when(holds(place, F.col("first"), F.col("n")), F.col("amount"))).cast("double")
+    ends = [at(end(r)).alias(f"{name}_{end.__name__}") for name, r in rank.items() for end in (F.floor, F.ceil)]
+    found = ranked.groupBy(*keys, "claims").agg(*ends)
+    return found.select(*keys, "claims", *[
+        (F.col(f"{name}_floor") + (r - F.floor(r)) * (F.col(f"{name}_ceil") - F.col(f"{name}_floor"))).alias(name)
+        for name, r in rank.items()])
 
 
 # ---- providers --------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ the raw relationship checks are anti joins. Only publishing reads statuses.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,18 +206,27 @@ def _declared_counts(build: ClaimsBuild, specs) -> DataFrame:
     return _union(parts)
 
 
-def quality_report(build: ClaimsBuild) -> DataFrame:
+def quality_report(build: ClaimsBuild, severities: Mapping[str, str] | None = None) -> DataFrame:
     """``check_name, severity, violations, status`` for all 40 checks.
 
+    ``severities`` sets checks, by their name in the report, to ``error`` or
+    ``warn``; the others keep their own severity.
+
     Violations count rows for not-null, relationship and row checks and
     distinct offending values for uniqueness and accepted-value checks.
     """
+    chosen = dict(severities or {})
+    if not set(chosen.values()) <= {WARN, ERROR}:
+        raise ValueError(f"severities are {ERROR!r} or {WARN!r}")
     data = datasets_of(build)
     as_of = as_of_column(build.as_of)
     counts: dict[str, list[tuple[str, str, Column]]] = {}
 
     def add(dataset: str, name: str, severity: str, expr: Column) -> None:
-        counts.setdefault(dataset, []).append((name, severity, expr))
+        counts.setdefault(dataset, []).append((name, chosen.pop(name, severity), expr))
+
+    def listed(count: DataFrame, name: str) -> DataFrame:
+        return count.select(F.lit(name).alias("check_name"), F.lit(chosen.pop(name, ERROR)).alias("severity"), "violations")
 
     for d, c in NOT_NULL_CHECKS:
         add(d, f"not_null:{d}.{c}", ERROR, F.count_if(F.col(c).isNull()))
@@ -239,18 +249,17 @@ def quality_report(build: ClaimsBuild) -> DataFrame:
         parts.append(explode_rows(agg, [], rows))
     for d, c in UNIQUE_CHECKS:
         n = checks.unique_violations(data[d], c).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(n.select(F.lit(f"unique:{d}.{c}").alias("check_name"), F.lit(ERROR).alias("severity"),
-                              "violations"))
+        parts.append(listed(n, f"unique:{d}.{c}"))
     for d, c, vals in ACCEPTED_VALUE_CHECKS:
         # A filtered group-by per label column keeps the row-check aggregates above
         # free of set-valued buffers (and inside whole-stage code generation).
         n = checks.accepted_value_violations(data[d], c, vals).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(n.select(F.lit(f"accepted_values:{d}.{c}").alias("check_name"), F.lit(ERROR).alias("severity"),
-                              "violations"))
+        parts.append(listed(n, f"accepted_values:{d}.{c}"))
     for d, c in RELATIONSHIP_CHECKS:
         bad = checks.relationship_violations(data[d], c, build.raw_beneficiaries, "beneficiary_id")
-        parts.append(bad.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(f"relationships:{d}.{c}").alias("check_name"), F.lit(ERROR).alias("severity"), "violations"))
+        parts.append(listed(bad.agg(F.count(F.lit(1)).alias("violations")), f"relationships:{d}.{c}"))
+    if chosen:
+        raise ValueError(f"no such checks: {', '.join(sorted(chosen))}")
     report = _union(parts)
     return report.withColumn(
         "status", F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity"))

@@ -38,8 +38,8 @@ def beneficiary_survivor_order():
     return [F.col("birth_date").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others]
 
 
-def type_beneficiaries(raw: DataFrame) -> DataFrame:
-    """Typed person columns from raw rows (no deduplication)."""
+def type_beneficiaries(raw: DataFrame, *kept: str) -> DataFrame:
+    """Typed person columns from raw rows (no deduplication), then the columns ``kept`` as they are."""
     b = F.col
     flags = [flag_is_set(b(c.flag)).alias(c.has) for c in CONDITIONS_SOURCE_ORDER]
     condition_count = sum((flag_is_set(b(c.flag)).cast("int") for c in CONDITIONS_SOURCE_ORDER), F.lit(0))
@@ -67,17 +67,20 @@ def type_beneficiaries(raw: DataFrame) -> DataFrame:
         b("death_date").isNotNull().alias("is_deceased"),
         *[expr.alias(name) for name, expr in money.items()],
         null_safe_total(list(money.values()), OUT_OF_POCKET).alias("total_reimbursement"),
+        *kept,
     )
 
 
-def stage_beneficiaries(raw: DataFrame) -> DataFrame:
+def stage_beneficiaries(raw: DataFrame, recency: str | None = None) -> DataFrame:
     """One typed row per beneficiary from yearly raw rows.
 
     Rows without an id are dropped; the survivor of each id has the greatest
-    raw birth-date text, ties broken by the other raw columns ascending.
+    raw birth-date text, ties broken by the other raw columns ascending. Where
+    the rows carry a year, ``recency`` names its column and the latest year wins.
     """
+    newest = [F.col(recency).desc_nulls_last()] if recency else []
     kept = keep_first_per_key(raw.where(F.col("beneficiary_id").isNotNull()), ["beneficiary_id"],
-                              beneficiary_survivor_order())
+                              newest + beneficiary_survivor_order())
     return type_beneficiaries(kept)
 
 
