@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans.build import ClaimsBuild, write_mart
+from claimlens.plans.build import ClaimsBuild
 from claimlens.sources import Lake
+from claimlens.sources.published import publish_version, read_version, write_version
 
 
 def stage_beneficiaries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,9 +50,9 @@ def _build_and_publish(spark: SparkSession, source_dir: str, mart: str, as_of, l
                        fmt: str) -> DataFrame:
     lake = lake or Lake.for_source(spark, source_dir)
     build = ClaimsBuild.from_ingest(spark, source_dir, lake, as_of, fmt)
-    path = lake.mart(mart)
-    write_mart(build.mart(mart), path)
-    return spark.read.parquet(path)
+    version = write_version({mart: build.mart(mart)}, lake.built(mart))
+    publish_version(spark, lake.built(mart), version)
+    return read_version(spark, lake.built(mart), version, mart)
 
 
 def build_claims_summary_mart(spark: SparkSession, source_dir: str, lake: Lake | None = None,

@@ -170,8 +170,3 @@ def register_views(build: ClaimsBuild, prefix: str = "") -> list[str]:
         df.createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     return names
-
-
-def write_mart(df: DataFrame, path: str) -> None:
-    """Publish a mart by full overwrite: a rerun always leaves the same table."""
-    df.write.mode("overwrite").parquet(path)

@@ -50,8 +50,14 @@ class Lake:
     def raw(self, name: str) -> str:
         return self.path("raw", name)
 
-    def mart(self, name: str) -> str:
-        return self.path("marts", name)
+    @property
+    def marts(self) -> str:
+        """Marts that passed the quality checks, published together."""
+        return f"{self.root}/marts"
+
+    def built(self, mart: str) -> str:
+        """A single mart built on request, without the checks."""
+        return self.path("built", mart)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

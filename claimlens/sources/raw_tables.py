@@ -23,13 +23,13 @@ LOAD = "_load"
 _MANIFEST = f"{FILE_ID} string, {SOURCE_SIZE} bigint, {SOURCE_MTIME} timestamp, {LOAD} string, committed timestamp"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm_path = _file_system(spark, path)
+    fs, jvm_path = file_system(spark, path)
     return fs.exists(jvm_path)
 
 
@@ -93,9 +93,9 @@ def append_load(df: DataFrame, table_path: str) -> IngestResult:
         rows.join(fresh, FILE_ID).write.parquet(f"{table_path}/data/{load}")
 
     committed = f"{table_path}/commits/{load}"
-    fs, target = _file_system(spark, committed)
+    fs, target = file_system(spark, committed)
     fs.mkdirs(target.getParent())
-    if not fs.rename(_file_system(spark, prepared)[1], target):
+    if not fs.rename(file_system(spark, prepared)[1], target):
         raise OSError(f"could not commit {committed}")
     result = IngestResult(table_path, committed, 0, columns)
     return IngestResult(table_path, committed, result.read(spark).count(), columns)
