@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.sources.scratch import stored
+
 _HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
 _BREAKS = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|body|html)\b[^>]*>"
 
@@ -57,6 +59,7 @@ def page_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's text without the lines that are boilerplate on its site."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     pages = pages.select("page_id", "url", site_of(F.col("url")).alias("site"), visible_lines(F.col("html")).alias("lines"))
+    pages = stored(pages, "page-lines")  # read three times: parse the HTML once
     cleaned = drop_site_boilerplate(pages, "page_id", "site", "lines")
     return cleaned.select("page_id", "url", "site", F.array_join("lines", "\n").alias("text"),
                           F.size("lines").alias("kept_lines"), "dropped_lines")
