@@ -90,10 +90,10 @@ def test_a_stopped_load_leaves_no_trace(spark, scratch_dir, sf001, monkeypatch):
     def stop(*args, **kwargs):
         raise KeyboardInterrupt
 
-    for step in ("_file_system", "_manifests"):  # after the rows are written, and before
+    for step in ("file_system", "_manifests"):  # after the rows are written, and before
         with monkeypatch.context() as patch:
             real, calls = getattr(raw_tables, step), []
-            limit = 2 if step == "_file_system" else 0
+            limit = 2 if step == "file_system" else 0
             patch.setattr(raw_tables, step, lambda *a: (calls.append(1), real(*a) if len(calls) < limit else stop())[1])
             with pytest.raises(KeyboardInterrupt):
                 ingest_raw_table(spark, sf001, "inpatient_claims", lake)
