@@ -4,22 +4,27 @@ A sketch of a document is a pair of runs of five words, the two least under a
 random order, kept in the order of the text. Repeated runs count as different
 ones by their occurrence number. Two documents share a sketch more often the
 fewer edits lie between them, and rarely when the same runs stand in another
-order. Documents that share any of several sketches are aligned word by word.
+order. Documents that share any of several sketches are aligned word by word,
+unless their lengths or their counts of words rule out a match.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType
 
 from claimlens.llm.text_bytes import mixed, text_blocks, word_hashes
 from claimlens.operators.components import component_labels
 from claimlens.sources.scratch import stored
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_BINS = 256
+_COMPARED_TOGETHER = 4096  # members of a sketch
 
 
 def _word_runs(words: np.ndarray, limits: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +155,96 @@ def aligned_similarity(a: Column, b: Column, least: float) -> Column:
     return similarity(a, b)
 
 
+def word_bags(text: Column) -> Column:
+    """A text's number of words, and how many of them fall into each of 256 bins by their hash (255 at most)."""
+    @F.arrow_udf(StructType().add("size", IntegerType()).add("bins", BinaryType()))
+    def bags(texts: pa.Array) -> pa.Array:
+        sizes, bins = [], []
+        for _, data, limits in text_blocks(texts):
+            words, ends = word_hashes(data, limits)
+            counts = np.diff(ends)
+            cells = np.repeat(np.arange(len(counts)), counts) * _BINS + (words % np.uint64(_BINS)).astype(np.int64)
+            held = np.minimum(np.bincount(cells, minlength=len(counts) * _BINS), 255).astype(np.uint8)
+            sizes += counts.tolist()
+            bins += [row.tobytes() for row in held.reshape(-1, _BINS)]
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(bins, pa.binary())], ["size", "bins"])
+
+    return bags(text)
+
+
+def possible_pairs(cells: np.ndarray, sizes: np.ndarray, bins: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs within a cell that may reach the similarity ``least``; rows are ordered by cell and size.
+
+    An edit changes one word of either text at most, so words that only one
+    of them has are a lower bound of the edits. No similar pair is left out.
+    """
+    at = np.arange(len(cells))
+    for gap in range(1, len(cells)):
+        at = at[at + gap < len(cells)]
+        most = ((1 - least) * sizes[at + gap] + 1e-9).astype(int)
+        near = (cells[at] == cells[at + gap]) & (sizes[at + gap] - sizes[at] <= most)
+        at, most = at[near], most[near]  # sizes ascend: what is too far apart now stays so
+        if not len(at):
+            return
+        for first in range(0, len(at), 4096):
+            a, room = at[first:first + 4096], most[first:first + 4096]
+            b = a + gap
+            apart = (np.maximum(bins[a], bins[b]) - np.minimum(bins[a], bins[b])).sum(1, dtype=np.int64)
+            fits = apart + sizes[b] - sizes[a] <= 2 * room
+            yield a[fits], b[fits]
+
+
+def _pairs_in_cells(least: float):
+    """For partitions ordered by cell and size: pairs of different classes that may be similar."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            cell, size, part, group, ids = (table[name].to_numpy() for name in ("cell", "size", "part", "component", "id"))
+            own = table["own"].to_numpy()
+            bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, _BINS)
+            for a, b in possible_pairs(cell, size, bins, least):
+                new = (group[a] != group[b]) & (own[a] | (part[a] != part[b]))
+                a, b = ids[a[new]], ids[b[new]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            cell = held["cell"].to_numpy()
+            last = int(np.flatnonzero(cell != cell[-1])[-1]) + 1 if cell[0] != cell[-1] else 0
+            if last:
+                yield from found(held[:last])
+                held = held[last:]
+        if held is not None:
+            yield from found(held)
+
+    return search
+
+
+def _pairs_left(met: DataFrame, classes: DataFrame, bodies: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` that share a sketch, are of different classes so far and may still be similar.
+
+    ``met`` has the members of each sketch without its first one. Members of a
+    crowded sketch are compared in parts by several tasks.
+    """
+    members = met.select("key", F.col("b").alias("id")).join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    open_ = open_.where("low <> high").select("key", F.ceil(F.col("n") / _COMPARED_TOGETHER).alias("parts"))
+    members = stored(members.join(open_, "key"), "crowded")
+    bags = bodies.join(members.select("id").distinct(), "id", "left_semi").select("id", word_bags(F.col("body")).alias("bag"))
+    split = members.join(bags, "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    cells = split.select(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "id", "component", "part",
+                         (F.col("part") == F.col("other")).alias("own"), "bag.*")
+    kind = bodies.schema["id"].dataType
+    return cells.repartition("cell").sortWithinPartitions("cell", "size").mapInArrow(
+        _pairs_in_cells(least), StructType().add("a", kind).add("b", kind)).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int = 20, run_length: int = 5,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, class_id, class_size, links`` for every document.
@@ -160,29 +255,35 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
     counts the verified links to documents with other words.
 
     Texts with the same words are one node, so copies of any number cost no
-    comparison. Within a sketch's documents each is aligned with the first one
-    and with the first that also shares the next sketch, never all with all.
-    ``id_col`` is unique and not null. Texts without words, null ones included,
-    form one class.
+    comparison. Documents that share a sketch are first aligned with one of
+    them. That joins most near copies; what is then still apart, as where many
+    documents hold the same long passage, is aligned pair by pair unless the
+    counts of words rule it out. ``id_col`` is unique and not null. Texts
+    without words, null ones included, form one class.
     """
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), sketches, run_length).alias("prints")), "prints")
     whole = [F.col("prints")[0].alias("x"), F.col("prints")[1].alias("y")]
     texts = prints.groupBy(*whole).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = prints.join(texts.select(F.col("node").alias("id")), "id", "left_semi").select("id", F.slice("prints", 3, sketches).alias("marks"))
 
-    marks = nodes.select("id", "marks", F.posexplode("marks").alias("n", "mark"))
-    following = F.col("marks")[(F.col("n") + 1) % sketches]
-    shared = marks.select("id", F.explode(F.array(F.xxhash64("n", "mark"), F.xxhash64("n", "mark", following))).alias("key"))
+    shared = nodes.select("id", F.posexplode("marks").alias("n", "mark")).select("id", F.xxhash64("n", "mark").alias("key"))
     firsts = shared.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    pairs = stored(shared.join(firsts, "key").where("a <> id").select("a", F.col("id").alias("b")).distinct(), "pairs")
+    met = stored(shared.join(firsts, "key").where("a <> id").select("key", "a", F.col("id").alias("b")), "met")
+    pairs = met.select("a", "b").distinct()
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    involved = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Near copies grow with the corpus: join them by merging at every size instead of broadcasting them while they are few.
     bodies = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(involved.hint("merge"), "id"), "bodies")
-    compared = pairs.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b").join(
-        bodies.select(F.col("id").alias("a"), F.col("body").alias("body_a")), "a")
-    similar = compared.select("a", "b", aligned_similarity(F.col("body_a"), F.col("body_b"), least).alias("similarity"))
-    links = stored(similar.where(F.col("similarity") >= least).select("a", "b"), "near-links")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b").join(
+            bodies.select(F.col("id").alias("a"), F.col("body").alias("body_a")), "a")
+        aligned = compared.select("a", "b", aligned_similarity(F.col("body_a"), F.col("body_b"), least).alias("similarity"))
+        return stored(aligned.where(F.col("similarity") >= least).select("a", "b"), "near-links")
+
+    links = similar(pairs)
+    more = similar(_pairs_left(met, component_labels(links), bodies, least))
+    links = links.union(more).distinct()
 
     classes = component_labels(links).withColumnRenamed("component", "class_id")
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from claimlens.llm.line_dedup import drop_site_boilerplate, site_of, visible_lines
-from claimlens.llm.near_dedup import banded_distance, drop_near_duplicates, near_duplicate_classes
+from claimlens.llm.near_dedup import banded_distance, drop_near_duplicates, near_duplicate_classes, possible_pairs, word_similarity
 from claimlens.llm.passage_dedup import common_prefixes, drop_repeated_passages, repeated_passages, suffix_order, without_spans
 
 SCHEMA = "doc_id long, text string, hash string, id string"  # the last two clash with names used inside
@@ -81,6 +81,28 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
 
+def test_near_copies_meet_among_many_documents_with_their_passage(spark):
+    passage = prose(50, 160)
+    others = [f"{prose(100 + i, i % 40)} {passage} {prose(1000 + i, 60 - i % 40)}" for i in range(300)]
+    copies = [f"{prose(60, 10)} {passage} {prose(61, 10)}", f"{prose(62, 10)} {passage} {prose(63, 10)}"]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, others + copies)).collect()}
+    assert found[300] == found[301] == 300
+    assert all(found[i] == i for i in range(300))
+
+
+def test_word_counts_rule_out_no_similar_pair():
+    pick = np.random.default_rng(7)
+    base = pick.integers(0, 40, 30)
+    texts = [np.concatenate([base[pick.random(30) < 0.9], pick.integers(0, 40, pick.integers(0, 5))]) for _ in range(60)]
+    cells = np.repeat([0, 1], 30)
+    order = np.lexsort(([len(t) for t in texts], cells))
+    texts = [texts[i] for i in order]
+    bins = np.stack([np.bincount(t % 16, minlength=16) for t in texts]).astype(np.uint8)
+    found = {(int(i), int(j)) for a, b in possible_pairs(cells, np.array([len(t) for t in texts]), bins, 0.8) for i, j in zip(a, b)}
+    similar = {(i, j) for i in range(60) for j in range(i + 1, 60) if cells[i] == cells[j] and word_similarity(texts[i], texts[j], 0.8)}
+    assert similar and similar <= found and len(found) < 2 * 30 * 29 / 2
+
+
 def test_suffix_order_and_common_prefixes_equal_plain_sorting():
     pick = random.Random(4)
     for _ in range(300):
