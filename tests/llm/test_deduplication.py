@@ -90,6 +90,18 @@ def test_near_copies_meet_among_many_documents_with_their_passage(spark):
     assert all(found[i] == i for i in range(300))
 
 
+def test_near_copies_with_scattered_edits_are_found(spark):
+    pick, texts = random.Random(8), []
+    for i in range(60):
+        words = prose(2000 + i, 300).split()
+        copy = words.copy()
+        for at in pick.sample(range(300), 57):
+            copy[at] = f"other{at}"
+        texts += [" ".join(words), " ".join(copy)]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert sum(found[i + 1] == i for i in range(0, 120, 2)) >= 54
+
+
 def test_word_counts_rule_out_no_similar_pair():
     pick = np.random.default_rng(7)
     base = pick.integers(0, 40, 30)
