@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go; of documents with the same text, and then of near
+Repeated rows become one and rows without an id get one. Toxic documents go; of documents with the same text, and then of near
 duplicates, one stays; passages that still repeat are cut out; the rest is
 encoded and packed. Each stage reads what the one before it wrote.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.llm.document_ids import with_own_ids
 from claimlens.llm.exact_dedup import drop_exact_duplicates
 from claimlens.llm.near_dedup import drop_near_duplicates
 from claimlens.llm.packing import packed_documents
@@ -20,7 +21,8 @@ from claimlens.sources.scratch import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half, each with an id of its own, which later stages rely on."""
+    docs = with_own_ids(docs)
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity_score(model, F.col("text")) < 0.5)
 
