@@ -2,8 +2,9 @@
 
 Everything here is built from Spark's own column functions and joins.
 
-A notice matches a block of text (a line) when the block holds at least a given
-share of the notice's distinct words. Words are ordered from rare to frequent
+A notice matches a block of text when the block holds at least a given share of
+the notice's distinct words. Blocks are single lines and, as long notices are
+usually wrapped, stretches of words that run on over line breaks. Words are ordered from rare to frequent
 over all documents. A block that reaches the share must hold one of the first
 few words of the notice in that order, so blocks and notices are joined on
 those words alone; the block's size and the word's positions rule out most of
@@ -88,11 +89,16 @@ def licence_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES, id_col:
 
 def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least_share: float = 0.9,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, block, label, share`` for each line (``block``, from 0) that holds ``least_share`` of a notice's words.
+    """``id_col, block, label, share`` for each place that holds ``least_share`` of a notice's words.
 
-    Exact: no line that reaches the share is missed. Null texts have no lines.
+    A place is a line, or a stretch of words over any number of lines that is
+    at most a quarter longer than the notice; ``block`` is the line (from 0)
+    where it begins. Exact: no place that reaches the share is missed. Null
+    texts have no lines.
     """
     sets = [(label, sorted(set(_words(notice)))) for label, notice in notices]
+    reaches = [ceil(1.25 * len(_words(notice))) for _, notice in notices]
+    step = max(reaches)
     vocabulary = F.array(*map(F.lit, sorted({word for _, words in sets for word in words})))
     needed = [ceil(least_share * len(words)) for _, words in sets]
 
@@ -103,30 +109,52 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, l
     places = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
 
     index = []
-    for (label, words), need in zip(sets, needed):
+    for (label, words), need, reach in zip(sets, needed, reaches):
         ranked = sorted(order[word] for word in words)
-        index += [(label, ranked, need, rank, at) for at, rank in enumerate(ranked[:len(ranked) - need + 1])]
-    schema = "label string, notice array<int>, need int, rank int, notice_at int"
+        index += [(label, ranked, need, rank, at, words, reach) for at, rank in enumerate(ranked[:len(ranked) - need + 1])]
+    schema = "label string, notice array<int>, need int, rank int, notice_at int, notice_words array<string>, reach int"
     prefixes = docs.sparkSession.createDataFrame(index, schema)  # a few rows per notice
 
     first_words = sorted({word for word, place in order.items() if place in {row[3] for row in index}})
     has_first = f"(?i)(?:{'|'.join(first_words)})"
-    lines = docs.where(F.col(text_col).rlike(has_first)).select(
-        F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("block", "line"))
-    blocks = lines.where(F.col("line").rlike(has_first)).select("id", "block", known(F.col("line")).alias("words"))
-    sized = blocks.where(F.size("words") >= min(needed)).withColumn("ranks", F.array_sort(F.transform("words", lambda w: places[w])))
-    probes = sized.select("id", "block", "ranks", F.posexplode("ranks").alias("block_at", "rank"))
-    later = F.least(F.size("notice") - F.col("notice_at"), F.size("ranks") - F.col("block_at"))
-    pairs = probes.join(F.broadcast(prefixes), "rank").where((F.size("ranks") >= F.col("need")) & (F.col("notice_at") + later >= F.col("need")))
-    shared = F.size(F.array_intersect("ranks", "notice"))
-    return pairs.where(shared >= F.col("need")).groupBy("id", "block", "label").agg(
-        F.max(shared / F.size("notice")).alias("share")).withColumnRenamed("id", id_col)
+    texts = docs.where(F.col(text_col).rlike(has_first)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def matches(blocks: DataFrame, *others: str) -> DataFrame:
+        """Blocks (with their known ``words``) and the notices of which they hold enough words."""
+        sized = blocks.where(F.size("words") >= min(needed)).withColumn("ranks", F.array_sort(F.transform("words", lambda w: places[w])))
+        probes = sized.select("id", "block", *others, "ranks", F.posexplode("ranks").alias("block_at", "rank"))
+        later = F.least(F.size("notice") - F.col("notice_at"), F.size("ranks") - F.col("block_at"))
+        pairs = probes.join(F.broadcast(prefixes), "rank").where((F.size("ranks") >= F.col("need")) & (F.col("notice_at") + later >= F.col("need")))
+        return pairs.withColumn("shared", F.size(F.array_intersect("ranks", "notice"))).where("shared >= need")
+
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("block", "line")).where(F.col("line").rlike(has_first))
+    in_lines = matches(lines.select("id", "block", known(F.col("line")).alias("words")))
+
+    # Stretches: each begins in the first half of one of these overlapping windows and ends inside it.
+    wrapped = texts.where(F.contains("text", F.lit("\n"))).select(
+        "id", F.transform(F.split("text", "\n"), count_words).alias("line_sizes"),
+        F.array_remove(F.split(F.lower("text"), f"[{_GAP}]+"), "").alias("all_words"))
+    windows = wrapped.select("*", F.explode(F.sequence(F.lit(0), F.floor(F.size("all_words") / step).cast("int"))).alias("block")).select(
+        "id", "block", "line_sizes", F.slice("all_words", F.col("block") * step + 1, 2 * step).alias("held"))
+    windows = matches(windows.withColumn("words", F.array_intersect("held", vocabulary)), "line_sizes", "held")
+    starts = F.filter(F.sequence(F.lit(0), F.least(F.size("held"), F.lit(step)) - 1), lambda at: F.array_contains("notice_words", F.get("held", at)))
+    stretch = lambda at: F.struct(F.size(F.array_intersect(F.slice("held", at + 1, F.col("reach")), "notice_words")).alias("shared"), (-at).alias("back"))
+    best = windows.withColumn("best", F.array_max(F.transform(starts, stretch))).where("best.shared >= need")
+    first_word = F.col("block") * step - F.col("best.back")
+    passed = F.lit(1 << 40)  # once the line is found no later one counts
+    begins = F.aggregate("line_sizes", F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("line")), lambda seen, size: F.when(
+        seen["words"] + size <= first_word, F.struct((seen["words"] + size).alias("words"), (seen["line"] + 1).alias("line"))).otherwise(
+        F.struct(passed.alias("words"), seen["line"].alias("line"))), lambda seen: seen["line"])
+    in_stretches = best.select("id", begins.alias("block"), "label", F.col("best.shared").alias("shared"), "notice")
+
+    found = in_lines.select("id", "block", "label", "shared", "notice").union(in_stretches)
+    return found.groupBy("id", "block", "label").agg(F.max(F.col("shared") / F.size("notice")).alias("share")).withColumnRenamed("id", id_col)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences of every document, from exact phrases and from notices, with the places of the phrases.
 
-    The score is the largest share of a notice found in one line, 1 where a
+    The score is the largest share of a notice found in one place, 1 where a
     phrase stands, and 0 where nothing matches.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -126,6 +127,16 @@ def test_licence_phrases_and_notices(spark):
     assert licences.licence_notices(docs.limit(0)).count() == 0
 
 
+def test_wrapped_notices_are_found(spark):
+    notice = licences.NOTICES[1][1]
+    filler = " ".join(f"w{i}" for i in range(47))
+    texts = [f"{filler}\n\n{textwrap.fill(notice, width)}\n{filler}" for width in (30, 72)]
+    texts += ["# " + "\n# ".join(textwrap.wrap(licences.NOTICES[6][1], 70)), "\n".join(f"{word} {filler}" for word in notice.split())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.block, r.label) for r in licences.licence_notices(docs).collect()}
+    assert found == {(0, 2, "mit"), (1, 2, "mit"), (2, 0, "bsd")}
+
+
 def test_toxicity_generalises_to_held_out_texts(spark):
     pick = random.Random(5)  # invented words stand in for insults and for mentions of groups
     common = [f"w{i}" for i in range(300)]
