@@ -25,12 +25,12 @@ def site_of(url: Column) -> Column:
 
 
 def drop_site_boilerplate(pages: DataFrame, id_col: str, site_col: str, lines_col: str,
-                          most_share: float = 0.3, least_pages: int = 5) -> DataFrame:
+                          most_share: float = 0.3, least_carriers: int = 2) -> DataFrame:
     """``pages`` with ``lines_col`` freed of boilerplate, and the number ``dropped_lines`` (replaced if it exists).
 
-    A line is boilerplate when more than ``most_share`` of its site's pages
-    carry it. Sites with fewer than ``least_pages`` pages, and pages without a
-    site, keep all lines. A line counts once per page however often it stands
+    A line is boilerplate when more than ``most_share`` of its site's pages, and
+    at least ``least_carriers`` of them, carry it. So a site's only page keeps
+    all lines, as do pages without a site. A line counts once per page however often it stands
     there, and every occurrence is dropped. ``id_col`` is unique and not null;
     null lists stay null with nothing dropped.
 
@@ -40,11 +40,12 @@ def drop_site_boilerplate(pages: DataFrame, id_col: str, site_col: str, lines_co
     key = lambda site, line: F.struct(F.xxhash64(site, line).alias("a"), F.xxhash64(line, F.lit(1), site).alias("b"))
     rows = pages.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(lines_col).alias("lines"))
     rows = rows.where(F.col("site").isNotNull())
-    totals = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    totals = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     carried = rows.select("id", "site", F.explode(F.array_distinct("lines")).alias("line")).select(
         "id", "site", key(F.col("site"), F.col("line")).alias("key"))
     counts = carried.groupBy("site", "key").agg(F.count(F.lit(1)).alias("carriers"))
-    common = counts.join(totals, "site").where(F.col("carriers") > most_share * F.col("pages")).select("key")
+    common = counts.join(totals, "site").where(
+        (F.col("carriers") > most_share * F.col("pages")) & (F.col("carriers") >= least_carriers)).select("key")
     drops = carried.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common_keys"))
 
     marked = pages.drop("dropped_lines").join(drops.withColumnRenamed("id", id_col), id_col, "left")

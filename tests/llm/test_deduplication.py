@@ -156,12 +156,13 @@ def test_cut_documents_keep_rows_and_columns(spark):
 
 def test_boilerplate_is_judged_by_site(spark):
     rows = [(i, "a.org", ["menu", "menu", f"text {i}", "rare" if i < 3 else "own"], 7) for i in range(10)]
-    rows += [(i, "b.org", ["menu", f"text {i}"], 7) for i in range(10, 13)] + [(20, None, ["menu"], 7), (21, "a.org", None, 7)]
+    rows += [(i, "b.org", ["menu", f"text {i}"], 7) for i in range(10, 13)] + [(20, None, ["menu"], 7), (21, "a.org", None, 7), (22, "c.org", ["menu"], 7)]
     pages = spark.createDataFrame(rows, "page_id long, host string, lines array<string>, dropped_lines int")
     found = {r.page_id: (r.lines, r.dropped_lines) for r in drop_site_boilerplate(pages, "page_id", "host", "lines").collect()}
     assert found[0] == (["text 0", "rare"], 2)
     assert found[5] == (["text 5"], 3)
-    assert found[10] == (["menu", "text 10"], 0)  # too few pages to judge
+    assert found[10] == (["text 10"], 1)  # a small site
+    assert found[22] == (["menu"], 0)  # a single page
     assert found[20] == (["menu"], 0) and found[21] == (None, 0)
     assert drop_site_boilerplate(pages.limit(0), "page_id", "host", "lines").count() == 0
 
