@@ -4,18 +4,21 @@ Vectors lie in lists around centroids. A vector near a border is stored in each
 list that is almost as close as its nearest one, so a search needs few lists.
 Centroids are few enough to search in memory, along a graph of neighbouring
 centroids; a query reads the lists whose distance is within a ratio of the
-nearest. Distances to list members are exact.
+nearest. How many it needs grows with the table, so where there are many lists
+the number is set by what a few queries need to find their true neighbours.
+Distances to list members are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -61,8 +64,13 @@ class CentroidGraph:
         """The best ``width`` centroids found for each point, nearest first, and their distances (-1 and inf: none).
 
         A best-first walk for all points at once: each expands its nearest
-        centroid not yet expanded until it has expanded all that it holds.
+        centroid not yet expanded until it has expanded all that it holds. A
+        walk so wide that it would meet most centroids compares all instead.
         """
+        if width * self.neighbours.shape[1] >= len(self.centroids):
+            gaps = squared_distances(points, self.centroids)
+            ids = np.argsort(gaps, axis=1, kind="stable")[:, :width]
+            return ids, np.sqrt(np.take_along_axis(gaps, ids, 1))
         gaps = squared_distances(points, self.centroids[self.entries])
         order = np.argsort(gaps, axis=1)[:, :width]
         empty = ((0, 0), (0, width - order.shape[1]))
@@ -91,21 +99,58 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
 
 
+def lists_within(graph: CentroidGraph, points: np.ndarray, ratio: float, most: int) -> list[np.ndarray]:
+    """For each point the lists whose centroid is at most ``ratio`` times as far as the nearest one, nearest first."""
+    found = []
+    for first in range(0, len(points), 1000):
+        ids, gaps = graph.search(points[first:first + 1000], max(most, 16))
+        close = (ids >= 0) & (gaps <= gaps[:, :1] * ratio + 1e-12)
+        found += [row[keep][:most] for row, keep in zip(ids.astype(np.int32), close)]
+    return found
+
+
 def close_lists(graph: CentroidGraph, vector: Column, ratio: float, most: int) -> Column:
-    """Lists whose centroid is at most ``ratio`` times as far as the nearest one, nearest first."""
+    """The same for a column of vectors."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def lists(vectors: pa.Array) -> pa.Array:
-        found = []
         points = _matrix(vectors) if len(vectors) else np.zeros((0, 1))
-        for first in range(0, len(points), 1000):
-            ids, gaps = graph.search(points[first:first + 1000], max(most, 16))
-            close = (ids >= 0) & (gaps <= gaps[:, :1] * ratio + 1e-12)
-            found += [row[keep][:most] for row, keep in zip(ids.astype(np.int32), close)]
-        return pa.array(found, pa.list_(pa.int32()))
+        return pa.array(lists_within(graph, points, ratio, most), pa.list_(pa.int32()))
 
     return lists(vector)
 
 
+def true_neighbours(table: DataFrame, firsts: np.ndarray, points: np.ndarray, k: int) -> pa.Table:
+    """``query, vector``: the ``k`` nearest other vectors of ``table`` (``first, vector``) for a few points, by comparing all."""
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                gaps = squared_distances(points, _matrix(batch["vector"]))
+                gaps[firsts[:, None] == batch["first"].to_numpy()[None]] = np.inf
+                best = np.argsort(gaps, axis=1)[:, :k]
+                query = np.repeat(np.arange(len(points)), best.shape[1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(query), pa.array(np.take_along_axis(gaps, best, 1).ravel()), batch["vector"].take(pa.array(best.ravel()))],
+                    ["query", "gap", "vector"])
+
+    kind = table.schema["vector"].dataType
+    found = table.select("first", "vector").mapInArrow(nearest, StructType().add("query", LongType()).add("gap", DoubleType()).add("vector", kind))
+    order = Window.partitionBy("query").orderBy("gap")
+    return found.where(F.col("gap") < float("inf")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).select("query", "vector").toArrow()
+
+
+def needed_probes(graph: CentroidGraph, points: np.ndarray, neighbours: pa.Table, recall: float, border_ratio: float, copies: int) -> tuple[int, float]:
+    """How many lists, and up to which ratio of distances, the points must read to meet the share ``recall`` of their neighbours."""
+    gaps = np.sqrt(squared_distances(points, graph.centroids))
+    ranks = np.argsort(np.argsort(gaps, axis=1, kind="stable"), axis=1)
+    stored_in = lists_within(graph, _matrix(neighbours["vector"]), border_ratio, copies)
+    nearest = [(query, lists[ranks[query, lists].argmin()]) for query, lists in zip(neighbours["query"].to_pylist(), stored_in)]
+    depth = np.array([ranks[at] + 1 for at in nearest])
+    last = min(len(depth), int(np.ceil(recall * len(depth)))) - 1
+    most = int(np.sort(depth)[last])
+    ratios = [gaps[query, place] / max(gaps[query].min(), 1e-12) for (query, place), rank in zip(nearest, depth) if rank <= most]
+    return most, float(max(ratios))
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id, vector`` of rows whose vector is present, finite, not zero and of the usual (most frequent) length."""
     vector = F.col(vector_col)
@@ -118,7 +163,7 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
                        list_size: int = 256, sample_size: int = 40_000, copies: int = 6, border_ratio: float = 1.12,
-                       probes: int = 64, probe_ratio: float = 1.6) -> DataFrame:
+                       probes: int = 64, probe_ratio: float = 1.6, recall: float = 0.96, trials: int = 100) -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` nearest other vectors found for each row where ``is_query`` holds.
 
     ``score`` is the Euclidean distance in double precision; ties go to smaller
@@ -129,7 +174,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col:
     smallest ids can ever be among the ``k`` nearest of any row, so no more are
     carried, however large the group; every row is still represented and every
     query answered. Centroids are fitted on at most ``sample_size`` distinct
-    vectors. A list above twice ``list_size`` is searched in parts by several tasks.
+    vectors. With more than ``probes`` lists, ``trials`` queries are compared with
+    all vectors, and every query reads as many lists as these need for the share
+    ``recall`` of their neighbours (at least ``probes``). A list above twice ``list_size`` is searched in parts by several tasks.
     """
     rows = usable_vectors(table, id_col, vector_col)
     smallest = Window.partitionBy("vector").orderBy("id")
@@ -146,6 +193,13 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col:
     stored = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
     queries = rows.where(is_query).join(distinct.select("vector", "first"), "vector").select("id", "first", "vector")
     searched = queries.groupBy("first").agg(F.first("vector").alias("vector"))
+    if lists > probes:
+        tried = searched.orderBy(F.xxhash64("first"), "first").limit(trials).toArrow()
+        points = _matrix(tried["vector"]) if len(tried) else np.zeros((0, 1))
+        neighbours = true_neighbours(distinct, tried["first"].to_numpy(), points, k) if len(tried) else []
+        if len(neighbours):
+            needed, ratio = needed_probes(graph, points, neighbours, recall, border_ratio, copies)
+            probes, probe_ratio = max(probes, needed), max(probe_ratio, ratio)
     searched = searched.withColumn("list", F.explode(close_lists(graph, F.col("vector"), probe_ratio, probes)))
     searched = searched.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
 

@@ -154,6 +154,18 @@ def test_toxicity_generalises_to_held_out_texts(spark):
     assert all(0 <= r[0] < 0.5 for r in scores)
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    vectors = np.random.default_rng(9).normal(size=(6000, 24)).astype("float32")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("id") % 50 == 0, list_size=8, copies=2).collect()
+    right = 0
+    for query in range(0, 6000, 50):
+        gaps = ((vectors.astype(float) - vectors[query]) ** 2).sum(1)
+        gaps[query] = np.inf
+        right += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(gaps)[:10].tolist()))
+    assert right / 1200 >= 0.9
+
+
 def test_neighbours_equal_brute_force(spark):
     pick = np.random.default_rng(6)
     centres = pick.normal(size=(20, 8))
