@@ -228,10 +228,10 @@ def _pairs_in_cells(least: float):
 def _pairs_left(met: DataFrame, classes: DataFrame, bodies: DataFrame, least: float) -> DataFrame:
     """Pairs ``a, b`` that share a sketch, are of different classes so far and may still be similar.
 
-    ``met`` has the members of each sketch without its first one. Members of a
+    ``met`` has the members of each sketch with its first one. Members of a
     crowded sketch are compared in parts by several tasks.
     """
-    members = met.select("key", F.col("b").alias("id")).join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    members = met.select("key", F.col("b").alias("id")).union(met.select("key", "a").distinct()).join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
     open_ = open_.where("low <> high").select("key", F.ceil(F.col("n") / _COMPARED_TOGETHER).alias("parts"))
@@ -258,8 +258,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
     whose edits are scattered over the text, and nearly all others.
 
     Texts with the same words are one node, so copies of any number cost no
-    comparison. Documents that share a sketch are first aligned with one of
-    them. That joins most near copies; what is then still apart, as where many
+    comparison. Each document is first aligned with one that shares most of its
+    sketches. That joins most near copies; what is then still apart, as where many
     documents hold the same long passage, is aligned pair by pair unless the
     counts of words rule it out. ``id_col`` is unique and not null. Texts
     without words, null ones included, form one class.
@@ -272,7 +272,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
     shared = nodes.select("id", F.posexplode("marks").alias("n", "mark")).select("id", F.xxhash64("n", "mark").alias("key"))
     firsts = shared.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = stored(shared.join(firsts, "key").where("a <> id").select("key", "a", F.col("id").alias("b")), "met")
-    pairs = met.select("a", "b").distinct()
+    pairs = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")).groupBy("b").agg(
+        F.max_by("a", F.struct("common", "a")).alias("a"))  # the likeliest one for each document
 
     involved = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Near copies grow with the corpus: join them by merging at every size instead of broadcasting them while they are few.

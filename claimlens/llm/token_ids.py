@@ -4,7 +4,7 @@ Natural text repeats its words, so every encoder here cuts a text where no
 token can cross, encodes each distinct piece once and keeps its ids as bytes
 (little-endian unsigned 32-bit). A text's ids are then the joined bytes of its
 pieces. The memory for pieces is bounded: a full cache is emptied and refills
-with the pieces still in use, which never changes a result.
+with the pieces still in use, and long pieces are not kept. Neither changes a result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 
 _SPACE_INSIDE_BLANKS = re.compile(r" (?!\S)")
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+_SINGLE_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 _CACHED_PIECES = 600_000
+_LONGEST_CACHED = 64  # characters
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,9 +40,11 @@ class PieceIds(dict):
         self.encode, self.limit = encode, limit
 
     def __missing__(self, piece):
-        if len(self) >= self.limit:
-            self.clear()
-        ids = self[piece] = packed(self.encode(piece))
+        ids = packed(self.encode(piece))
+        if len(piece) <= _LONGEST_CACHED:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = ids
         return ids
 
 
@@ -47,11 +52,10 @@ def spaced_pieces(text: str) -> list[str]:
     """Cut ``text`` before its spaces; every piece after the first lacks the space it begins with.
 
     Splitting patterns of byte-level vocabularies attach one space to the word
-    after it and keep other blanks together. A cut before a space is therefore
-    safe unless that space has blanks (or an end of the text) on both sides;
-    a text with such a space stays whole.
+    after it and keep other blanks together. So a cut is safe before each space
+    that a word follows; other spaces stay at the end of the piece before.
     """
-    return [text] if _SPACE_INSIDE_BLANKS.search(text) else text.split(" ")
+    return _SPACE_BEFORE_WORD.split(text) if _SPACE_INSIDE_BLANKS.search(text) else text.split(" ")
 
 
 class SpacedEncoder:
@@ -101,9 +105,15 @@ def _word_encoder(tokenizer, lower: bool):
     line_break = tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode(piece: str) -> list[int]:
-        line, end, rest = piece.partition("\n")
-        if end and line[-1:].strip() and rest[:1].strip():  # no other blanks that could join the line break
-            return encode(line) + line_break + encode(rest)
+        if "\n" in piece and len(lines := _SINGLE_LINE_BREAK.split(piece)) > 1:
+            ids = encode_line(lines[0])
+            for line in lines[1:]:
+                ids += line_break
+                ids += encode_line(line)
+            return ids
+        return encode_line(piece)
+
+    def encode_line(piece: str) -> list[int]:
         word = piece.rstrip(_MARKS)
         if _latin_word(word[1:] if word[:1] == " " else word) and len(piece) - len(word) < 8:
             mark = piece[len(word):]

@@ -60,6 +60,17 @@ def test_piecewise_encoding_equals_the_library(name, encoder):
         assert encode(text) == token_ids.packed(expected.ids), text
 
 
+@pytest.mark.parametrize("name, encoder", [("byte_bpe_50k.json", token_ids.byte_level_encoder), ("word_bpe_49k.json", token_ids.word_end_encoder)])
+def test_texts_of_many_lines_and_double_blanks_are_encoded(name, encoder):
+    definition = vocabulary(name)
+    library, encode = token_ids._library_tokenizer(definition), encoder(definition)
+    words = random.Random(2).choices(["word", "list", "don't", "Ünit", "a1", "x,", "--"], k=100_000)
+    for text in ("\n".join(words), "  ".join(words), " \n".join(words), "\n ".join(words)):
+        assert encode(text) == token_ids.packed(library.encode(text, add_special_tokens=False).ids)
+    caches = [encode.first, encode.later] if name.startswith("byte") else []
+    assert all(len(piece) <= 64 for cache in caches for piece in cache)
+
+
 def test_a_full_cache_changes_nothing():
     ids = token_ids.PieceIds(lambda piece: [len(piece)], limit=2)
     assert [ids[p] for p in ("a", "bb", "ccc", "a")] == [token_ids.packed([n]) for n in (1, 2, 3, 1)]
