@@ -3,9 +3,10 @@
 The merge order of a BPE vocabulary fixes one token sequence per piece of
 text. A sequence is that one exactly when each pair of neighbours, encoded on
 its own, comes out as the same two tokens. So the encoder takes the longest
-token at each position that is compatible with the token before it, tries
-shorter ones when it is not, and steps back when none fits; positions known to
-be dead ends are not tried again, which bounds the work by the piece's length.
+token at each position. Where two of them are not compatible, it finds for each
+beginning of the piece the longest last token that is compatible with the one
+before it, and steps back through these from the end. Which tokens are compatible
+is remembered, so the work is bounded by the piece's length.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from claimlens.llm.token_ids import SpacedEncoder, tokenizer_file, vocabulary_te
 # The split pattern published with the vocabulary; merges never cross its matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CACHED_PAIRS = 1_000_000
+_CACHED_MATCHES = 300_000
+_LONGEST_CACHED = 32  # characters
 
 
 class BytePairVocabulary:
@@ -42,6 +45,7 @@ class BytePairVocabulary:
             self.matcher.add_word(token.decode("latin-1"), token)  # one character per byte
         self.matcher.make_automaton()
         self.compatible: dict[tuple[bytes, bytes], bool] = {}
+        self.matches: dict[str, list[int]] = {}
 
     def merge(self, piece: bytes) -> list[bytes]:
         """BPE by its definition: join the neighbours of lowest rank until none can be joined."""
@@ -68,28 +72,37 @@ class BytePairVocabulary:
         """Ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        starting = [[] for _ in piece]  # tokens that start at each byte, shortest first
-        for last, token in self.matcher.iter(piece.decode("latin-1")):
-            starting[last + 1 - len(token)].append(token)
-        path, choices, dead, at = [], [list(starting[0])], set(), 0
-        while at < len(piece):
-            before = path[-1] if path else b""
-            while choices[-1]:
-                token = choices[-1].pop()
-                end = at + len(token)
-                if end not in dead and self._fits(before, token):
-                    path.append(token)
-                    at = end
-                    choices.append(list(starting[at]) if at < len(piece) else [])
-                    break
-            else:
-                dead.add(at)
-                choices.pop()
-                at -= len(path.pop())
-        return [self.ranks[token] for token in path]
+        latin = piece.decode("latin-1")
+        longest = [token for _, token in self.matcher.iter_long(latin)]
+        if all(map(self._fits, [b"", *longest], longest)):
+            return list(map(self.ranks.__getitem__, longest))
+        known, last = self.compatible, [None] * (len(piece) + 1)  # the last token of each beginning of the piece
+        last[0] = b""
+        for end, token in self.matcher.iter(latin):  # by end, longest first
+            end += 1
+            if last[end] is None:
+                before = last[end - len(token)]
+                fits = known.get((before, token))
+                if fits or fits is None and self._fits(before, token):
+                    last[end] = token
+        path, at = [], len(piece)
+        while at:
+            path.append(self.ranks[last[at]])
+            at -= len(last[at])
+        return path[::-1]
 
     def encode_text(self, text: str) -> list[int]:
-        return [i for piece in self.split(text) for i in self.encode_piece(piece.encode("utf-8"))]
+        ids = []
+        for match in self.split(text):
+            known = self.matches.get(match)
+            if known is None:
+                known = self.encode_piece(match.encode("utf-8"))
+                if len(match) <= _LONGEST_CACHED:
+                    if len(self.matches) >= _CACHED_MATCHES:
+                        self.matches.clear()
+                    self.matches[match] = known
+            ids += known
+        return ids
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
