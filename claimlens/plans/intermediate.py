@@ -33,7 +33,7 @@ def as_of_column(as_of: dt.date | str | None) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-def _align(staged: DataFrame, duration: str, diagnosis: Column, drg: Column, part_b: Column) -> DataFrame:
+def _align(staged: DataFrame, duration: str, diagnosis: Column, drg: Column, part_b: Column, *kept: str) -> DataFrame:
     b = F.col
     return staged.select(
         surrogate_key(b("claim_id"), b("claim_type"), b("claim_from_date")).alias("claim_key"),
@@ -54,16 +54,24 @@ def _align(staged: DataFrame, duration: str, diagnosis: Column, drg: Column, par
         b("beneficiary_out_of_pocket"),
         part_b.cast("decimal(18,2)").alias("part_b_deductible_amount"),
         payment_ratio(b("primary_payer_paid_amount"), b("claim_payment_amount")).alias("medicare_payment_ratio"),
+        *kept,
     )
 
 
+def keyed_inpatient(inpatient: DataFrame, *kept: str) -> DataFrame:
+    """Staged inpatient claims in the columns of the keyed claims table, then the columns ``kept``."""
+    return _align(inpatient, "length_of_stay_days", F.col("admitting_diagnosis_code"), F.col("drg_code"), F.lit(None), *kept)
+
+
+def keyed_outpatient(outpatient: DataFrame, *kept: str) -> DataFrame:
+    """Staged outpatient claims in the columns of the keyed claims table, then the columns ``kept``."""
+    none = F.lit(None).cast("string")
+    return _align(outpatient, "claim_duration_days", none, none, F.col("part_b_deductible_amount"), *kept)
+
+
 def claims_combined(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     """Staged inpatient and outpatient claims stacked into one keyed table (repeats kept)."""
-    ip = _align(inpatient, "length_of_stay_days", F.col("admitting_diagnosis_code"), F.col("drg_code"),
-                F.lit(None))
-    op = _align(outpatient, "claim_duration_days", F.lit(None).cast("string"), F.lit(None).cast("string"),
-                F.col("part_b_deductible_amount"))
-    return ip.unionByName(op)
+    return keyed_inpatient(inpatient).unionByName(keyed_outpatient(outpatient))
 
 
 def claims_with_beneficiary(claims: DataFrame, people: DataFrame) -> DataFrame:

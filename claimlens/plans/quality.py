@@ -111,32 +111,43 @@ def datasets_of(build: ClaimsBuild) -> dict[str, DataFrame]:
 
 # ---- the six row checks, as violating rows -------------------------------------------------
 
+def row_failures(as_of: dt.date | str | None = None) -> dict[str, Column]:
+    """What marks a violating row in the checks that need no other table."""
+    age = F.col("age_at_claim")
+    return {
+        "future_claim_dates": F.col("claim_from_date") > as_of_column(as_of),
+        "negative_claim_payments": F.col("claim_payment_amount") < 0,
+        "discharge_before_admission": F.col("discharge_date") < F.col("admission_date"),
+        "implausible_age_at_claim": (age < 0) | (age > 125),
+        "payment_ratio_above_one": F.col("medicare_payment_ratio") > 1,
+    }
+
+
 def future_claim_dates(claims: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Error: claims dated after ``as_of`` (NULL dates pass)."""
-    return claims.where(F.col("claim_from_date") > as_of_column(as_of)).select(
+    return claims.where(row_failures(as_of)["future_claim_dates"]).select(
         "claim_id", "claim_type", "claim_from_date")
 
 
 def negative_claim_payments(claims: DataFrame) -> DataFrame:
     """Warning: claims with a negative program payment."""
-    return claims.where(F.col("claim_payment_amount") < 0).select("claim_id", "claim_type", "claim_payment_amount")
+    return claims.where(row_failures()["negative_claim_payments"]).select("claim_id", "claim_type", "claim_payment_amount")
 
 
 def discharge_before_admission(inpatient: DataFrame) -> DataFrame:
     """Error: stays discharged before they were admitted."""
-    return inpatient.where(F.col("discharge_date") < F.col("admission_date")).select(
+    return inpatient.where(row_failures()["discharge_before_admission"]).select(
         "claim_id", "admission_date", "discharge_date", "length_of_stay_days")
 
 
 def implausible_age_at_claim(claims_with_people: DataFrame) -> DataFrame:
     """Error: age at claim below 0 or above 125 (0, 125 and NULL pass)."""
-    age = F.col("age_at_claim")
-    return claims_with_people.where((age < 0) | (age > 125)).select("claim_id", "beneficiary_id", "age_at_claim")
+    return claims_with_people.where(row_failures()["implausible_age_at_claim"]).select("claim_id", "beneficiary_id", "age_at_claim")
 
 
 def payment_ratio_above_one(claims: DataFrame) -> DataFrame:
     """Warning: the rounded primary-payer to program-payment ratio exceeds 1."""
-    return claims.where(F.col("medicare_payment_ratio") > 1).select(
+    return claims.where(row_failures()["payment_ratio_above_one"]).select(
         "claim_id", "claim_type", "claim_payment_amount", "primary_payer_paid_amount", "medicare_payment_ratio")
 
 
@@ -219,7 +230,6 @@ def quality_report(build: ClaimsBuild, severities: Mapping[str, str] | None = No
     if not set(chosen.values()) <= {WARN, ERROR}:
         raise ValueError(f"severities are {ERROR!r} or {WARN!r}")
     data = datasets_of(build)
-    as_of = as_of_column(build.as_of)
     counts: dict[str, list[tuple[str, str, Column]]] = {}
 
     def add(dataset: str, name: str, severity: str, expr: Column) -> None:
@@ -230,13 +240,11 @@ def quality_report(build: ClaimsBuild, severities: Mapping[str, str] | None = No
 
     for d, c in NOT_NULL_CHECKS:
         add(d, f"not_null:{d}.{c}", ERROR, F.count_if(F.col(c).isNull()))
-    add("claims_combined", "future_claim_dates", ERROR, F.count_if(F.col("claim_from_date") > as_of))
-    add("claims_combined", "negative_claim_payments", WARN, F.count_if(F.col("claim_payment_amount") < 0))
-    add("stage_inpatient_claims", "discharge_before_admission", ERROR,
-        F.count_if(F.col("discharge_date") < F.col("admission_date")))
-    add("claims_with_beneficiary", "implausible_age_at_claim", ERROR,
-        F.count_if((F.col("age_at_claim") < 0) | (F.col("age_at_claim") > 125)))
-    add("claims_combined", "payment_ratio_above_one", WARN, F.count_if(F.col("medicare_payment_ratio") > 1))
+    severity, fails = dict(ROW_CHECKS), row_failures(build.as_of)
+    for d, name in (("claims_combined", "future_claim_dates"), ("claims_combined", "negative_claim_payments"),
+                    ("stage_inpatient_claims", "discharge_before_admission"), ("claims_with_beneficiary", "implausible_age_at_claim"),
+                    ("claims_combined", "payment_ratio_above_one")):
+        add(d, name, severity[name], F.count_if(fails[name]))
     # Staged claims always carry a person id, so after the left join a NULL
     # person id marks exactly the claims whose person is missing.
     add("claims_with_beneficiary", "orphan_claims", ERROR, F.count_if(F.col("beneficiary_id").isNull()))

@@ -88,8 +88,8 @@ def _claim_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("claim_id").isNotNull() & F.col("beneficiary_id").isNotNull())
 
 
-def stage_inpatient(raw: DataFrame) -> DataFrame:
-    """Typed inpatient stays with length of stay and out-of-pocket cost."""
+def stage_inpatient(raw: DataFrame, *kept: str) -> DataFrame:
+    """Typed inpatient stays with length of stay and out-of-pocket cost, then the columns ``kept`` as they are."""
     b = F.col
     admission = parse_date(b("admission_date"))
     discharge = parse_date(b("discharge_date"))
@@ -119,11 +119,12 @@ def stage_inpatient(raw: DataFrame) -> DataFrame:
         # The blood deductible is not part of the inpatient out-of-pocket cost.
         null_safe_total([deductible, coinsurance], OUT_OF_POCKET).alias("beneficiary_out_of_pocket"),
         F.lit(INPATIENT).alias("claim_type"),
+        *kept,
     )
 
 
-def stage_outpatient(raw: DataFrame) -> DataFrame:
-    """Typed outpatient visits with claim duration and out-of-pocket cost."""
+def stage_outpatient(raw: DataFrame, *kept: str) -> DataFrame:
+    """Typed outpatient visits with claim duration and out-of-pocket cost, then the columns ``kept`` as they are."""
     b = F.col
     start = parse_date(b("claim_from_date"))
     end = parse_date(b("claim_thru_date"))
@@ -148,4 +149,5 @@ def stage_outpatient(raw: DataFrame) -> DataFrame:
         blood.alias("blood_deductible_amount"),
         null_safe_total([deductible, coinsurance, blood], OUT_OF_POCKET).alias("beneficiary_out_of_pocket"),
         F.lit(OUTPATIENT).alias("claim_type"),
+        *kept,
     )

@@ -55,6 +55,16 @@ class Lake:
         """Marts that passed the quality checks, published together."""
         return f"{self.root}/marts"
 
+    @property
+    def reporting(self) -> str:
+        """The marts that the reporting catalog names."""
+        return f"{self.root}/reporting"
+
+    @property
+    def accepted(self) -> str:
+        """Marts built without the rows that failed a rule, and those rows."""
+        return f"{self.root}/accepted"
+
     def built(self, mart: str) -> str:
         """A single mart built on request, without the checks."""
         return self.path("built", mart)

@@ -44,7 +44,8 @@ def _rows_of(files: DataFrame, table_path: str) -> DataFrame:
     """The rows of ``files`` (``FILE_ID, LOAD``), with the columns of all their loads."""
     spark = files.sparkSession
     loads = [r[0] for r in files.select(LOAD).distinct().collect()]  # one per load, not per file
-    data = spark.read.option("mergeSchema", "true").parquet(*[f"{table_path}/data/{load}" for load in sorted(loads)])
+    paths = [f"{table_path}/data/{load}" for load in sorted(loads)] or [f"{table_path}/data/*"]  # without rows only the columns count
+    data = spark.read.option("mergeSchema", "true").parquet(*paths)
     return data.join(files.select(FILE_ID, LOAD), [FILE_ID, LOAD], "left_semi")
 
 
@@ -59,7 +60,8 @@ class IngestResult:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of this load."""
-        return _rows_of(spark.read.schema(_MANIFEST).parquet(self.manifest_path), self.table_path).select(*self.columns)
+        rows = _rows_of(spark.read.schema(_MANIFEST).parquet(self.manifest_path), self.table_path)
+        return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in self.columns])
 
 
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -73,7 +75,8 @@ def append_load(df: DataFrame, table_path: str) -> IngestResult:
     """Load conformed rows (with source file columns) into a raw table.
 
     A file whose path, size and modification time match an earlier finished
-    load keeps the rows of that load; all others are written anew.
+    load keeps the rows of that load; all others are written anew. An extract
+    without rows leaves an empty table with its columns.
     """
     spark = df.sparkSession
     load = f"load-{uuid.uuid4().hex}"
@@ -88,7 +91,7 @@ def append_load(df: DataFrame, table_path: str) -> IngestResult:
     manifest.write.parquet(prepared)
     manifest = spark.read.schema(_MANIFEST).parquet(prepared)
     fresh = manifest.where(F.col(LOAD) == load).select(FILE_ID, LOAD)
-    if not fresh.isEmpty():
+    if not (fresh.isEmpty() and table_exists(spark, f"{table_path}/data")):
         rows = df.withColumn(FILE_ID, file_id).drop(*SOURCE_COLUMNS)
         rows.join(fresh, FILE_ID).write.parquet(f"{table_path}/data/{load}")
 
