@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import join_per_key
 from claimlens.sources.scratch import stored
 
 
@@ -14,6 +15,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     Works by contraction into stars: in turn, every node hands its larger
     neighbours, then its smaller ones, to the least node that it knows. Paths
     shrink geometrically, so few rounds suffice whatever the graph's diameter.
+    A node with very many neighbours is dealt with by several tasks.
     It ends when a round changes no edge; each round's edges are stored, so a
     lost executor repeats no earlier round. Nodes are of any type that can be
     ordered; edges with a null end are left out, and an edge from a node to
@@ -25,9 +27,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        outer = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        outer = join_per_key(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = outer.groupBy("a").agg(F.min("b").alias("least"))
-        inner = outer.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        inner = join_per_key(outer, least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(inner.union(least).distinct(), "links")
         before, state = state, _state(links)
         if state == before:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.domain import CONDITIONS_REPORT_ORDER
+from claimlens.operators.joins import join_per_key
 from claimlens.operators.ranking import with_global_position
 from claimlens.operators.sketches import QUANTILE_ACCURACY
 
@@ -160,4 +161,4 @@ def claim_payment_anomaly_scores(claims: DataFrame) -> DataFrame:
     # large share of all claims is not gathered into one task.
     provider_means = out.where(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(
         F.avg("anomaly_score").alias("provider_mean_score"))
-    return out.join(provider_means, "provider_id", "left").select(*out.columns, "provider_mean_score")
+    return join_per_key(out, provider_means, "provider_id", "left").select(*out.columns, "provider_mean_score")
