@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import join_per_key
 from claimlens.sources.scratch import stored
 
 _HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
@@ -44,9 +45,9 @@ def drop_site_boilerplate(pages: DataFrame, id_col: str, site_col: str, lines_co
     carried = rows.select("id", "site", F.explode(F.array_distinct("lines")).alias("line")).select(
         "id", "site", key(F.col("site"), F.col("line")).alias("key"))
     counts = carried.groupBy("site", "key").agg(F.count(F.lit(1)).alias("carriers"))
-    common = counts.join(totals, "site").where(
+    common = join_per_key(counts, totals, "site").where(
         (F.col("carriers") > most_share * F.col("pages")) & (F.col("carriers") >= least_carriers)).select("key")
-    drops = carried.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common_keys"))
+    drops = join_per_key(carried, common, "key").groupBy("id").agg(F.collect_set("key").alias("common_keys"))
 
     marked = pages.drop("dropped_lines").join(drops.withColumnRenamed("id", id_col), id_col, "left")
     kept = F.filter(F.col(lines_col), lambda line: ~F.array_contains("common_keys", key(F.col(site_col), line)))

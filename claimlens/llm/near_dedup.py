@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, Lo
 
 from claimlens.llm.text_bytes import mixed, text_blocks, word_hashes
 from claimlens.operators.components import component_labels
+from claimlens.operators.joins import join_per_key
 from claimlens.sources.scratch import stored
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -294,8 +295,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
     known = texts.join(classes, "node", "left").join(degrees, "node", "left").select(
         "x", "y", "copies", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     sizes = known.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    members = prints.select("id", *whole).join(known.select("x", "y", "class_id", "links"), ["x", "y"])
-    return members.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size", "links")
+    known = known.select("x", "y", "class_id", "links").join(sizes, "class_id")
+    return join_per_key(prints.select("id", *whole), known, ["x", "y"]).select(F.col("id").alias(id_col), "class_id", "class_size", "links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from claimlens.llm.text_bytes import hashed_spans, text_blocks
+from claimlens.operators.joins import join_per_key
 from claimlens.sources.scratch import stored
 
 _PLACE_BITS = np.uint64(28)
@@ -234,7 +235,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id"
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     stretches = texts.select("id", F.explode(_stretches(length)("text")).alias("s")).select("id", "s.*")
     again = stretches.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
-    members = stored(stretches.join(again, "run"), "stretches")
+    members = stored(join_per_key(stretches, again, "run"), "stretches")
 
     one = members.groupBy("run", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "passages")).alias("one"))
     crowded = one.groupBy("run").agg(F.count(F.lit(1)).alias("different")).where(F.col("different") > most_sorted).select("run", F.lit(True).alias("crowded"))
