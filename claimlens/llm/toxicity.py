@@ -75,9 +75,12 @@ class FactorizationMachine:
 
 def choose_terms(rows: list[np.ndarray], labels: np.ndarray, most: int, least_texts: int) -> np.ndarray:
     """The terms whose presence says most about the label, by the z-score of its share with and without them."""
-    everything = np.concatenate([np.zeros(0, np.int32), *rows])
-    seen = np.bincount(everything, minlength=_BUCKETS)
-    positive = np.bincount(everything, np.repeat(labels, [len(r) for r in rows]), minlength=_BUCKETS)
+    seen, positive = np.zeros(_BUCKETS, np.int64), np.zeros(_BUCKETS)
+    for first in range(0, len(rows), 500):  # in parts, to need little memory
+        part, marks = rows[first:first + 500], labels[first:first + 500]
+        terms = np.concatenate(part)
+        seen += np.bincount(terms, minlength=_BUCKETS)
+        positive += np.bincount(terms, np.repeat(marks, [len(r) for r in part]), minlength=_BUCKETS)
     rate = labels.mean() if len(labels) else 0.0
     spread = np.sqrt(np.maximum(seen, 1) * max(rate * (1 - rate), 1e-9))
     strength = np.where(seen >= least_texts, np.abs(positive - seen * rate) / spread, 0)
