@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import analyses as A
-from claimlens.plans import histories
+from claimlens.plans import benchmarks, histories
 from claimlens.plans.build import ClaimsBuild
 
 
@@ -141,3 +141,14 @@ def inpatient_episode_costs(spark: SparkSession, source_dir: str, window_days: i
     """Cost of hospital stays with all care up to ``window_days`` after discharge."""
     b = _build(spark, source_dir)
     return histories.inpatient_episode_costs(b.inpatient, b.outpatient, window_days)
+
+
+def risk_adjusted_provider_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each provider's payments and stays against those expected for its patient mix."""
+    return benchmarks.risk_adjusted_provider_benchmark(_build(spark, source_dir).claims_with_beneficiary)
+
+
+def prospective_cost_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date | str = "2010-01-01") -> DataFrame:
+    """Each person's forecast payments for the year from ``cutoff`` on, beside what was paid."""
+    build = _build(spark, source_dir)
+    return benchmarks.prospective_cost_forecast(build.people, build.claims, cutoff)
