@@ -171,16 +171,17 @@ def merge_claims_by_key(spark: SparkSession, source_dir: str, buckets: int = 64,
 
 
 def windowed_claim_counts_with_watermark(spark: SparkSession, source_dir: str, delay: str = "30 days",
-                                         lake: Lake | None = None, fmt: str = "parquet",
+                                         as_of: dt.date | str | None = None, lake: Lake | None = None, fmt: str = "parquet",
                                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily claim counts and payments per claim type over event-time windows.
 
     Claims arriving later than ``delay`` behind the latest claim date seen are
-    dropped; a day's row is emitted once the watermark passes it.
+    dropped; a day's row is emitted once the watermark passes it. Claims dated
+    after ``as_of`` are left out, as one of them would make all real ones late.
     """
     loc = locate(spark, source_dir, "daily_claim_windows", lake)
     claims = staged_claims_stream(spark, source_dir, fmt, max_files_per_trigger).where(
-        F.col("claim_from_date").isNotNull()).withColumn("event_time", F.col("claim_from_date").cast("timestamp"))
+        F.col("claim_from_date") <= as_of_column(as_of)).withColumn("event_time", F.col("claim_from_date").cast("timestamp"))
     daily = claims.withWatermark("event_time", delay).groupBy(
         F.window("event_time", "1 day"), "claim_type").agg(
         F.count(F.lit(1)).alias("claims"),

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions import age_group, years_between
 from claimlens.operators import keep_first_per_key
-from claimlens.plans.intermediate import beneficiaries_enriched
+from claimlens.plans.intermediate import as_of_column, beneficiaries_enriched
 from claimlens.plans.staging import beneficiary_survivor_order, stage_inpatient, stage_outpatient, type_beneficiaries
 from claimlens.sources.lake import Lake
 from claimlens.streaming.runner import locate, run_until_caught_up
@@ -76,7 +77,8 @@ def incremental_beneficiary_history(spark: SparkSession, source_dir: str, as_of:
     Person rows update the survivor table; staged claims are appended to
     per-type histories partitioned by person bucket. After every batch the
     touched people are rebuilt from those tables and merged into the enriched
-    table, whose other rows stay as they were.
+    table, whose other rows stay as they were. Ages follow from the birth dates
+    when the table is read, so every call has those of its own ``as_of``.
     """
     survivors = locate(spark, source_dir, "history_people_survivors", lake)
     ip_hist = locate(spark, source_dir, "history_inpatient", lake)
@@ -139,4 +141,5 @@ def incremental_beneficiary_history(spark: SparkSession, source_dir: str, as_of:
     out = _read_keyed(spark, enriched.table, columns)
     if out is None:
         return beneficiaries_enriched(type_beneficiaries(empty["people"]), empty["ip"], empty["op"], as_of)
-    return out
+    age = years_between(F.col("birth_date"), as_of_column(as_of)).cast("int")
+    return out.withColumns({"current_age": age, "age_group": age_group(age)})

@@ -4,12 +4,13 @@ import os
 
 import pytest
 
+from claimlens.domain import INPATIENT_EXTRACT_COLUMNS, OUTPATIENT_EXTRACT_COLUMNS
 from claimlens.plans.build import ClaimsBuild
 from claimlens.sources import Lake
 from claimlens.streaming import claims as stream_claims
 from claimlens.streaming import people as stream_people
 from tests.compare import assert_same_rows, spark_rows
-from tests.files import split_extracts
+from tests.files import split_extracts, write_parquet
 
 AS_OF = "2011-01-01"
 
@@ -89,9 +90,21 @@ def test_merge_by_key(spark, split_dir, lake):
     assert set(keys) == expected
 
 
-def test_windowed_counts(spark, split_dir, lake):
-    out = stream_claims.windowed_claim_counts_with_watermark(spark, split_dir, lake=lake, max_files_per_trigger=1)
-    rows = out.collect()
-    assert rows and all(r.claims > 0 for r in rows)
-    days = [(r.day, r.claim_type) for r in rows]
-    assert len(days) == len(set(days))
+def test_history_has_the_ages_of_every_call(spark, split_dir, lake):
+    for as_of in (AS_OF, "2021-01-01"):
+        out = stream_people.incremental_beneficiary_history(spark, split_dir, as_of, buckets=4, lake=lake)
+        same(out, ClaimsBuild.from_extracts(spark, split_dir, as_of).enriched)
+
+
+def test_windowed_counts_drop_late_claims_only(spark, lake, scratch_dir):
+    # Made-up visits in the order of their arrival; one is dated far ahead by mistake.
+    arrivals = [["20090101", "20090101", "20300101"], ["20090102", "20090210"], ["20090330"], ["20090105", "20090401"]]
+    for i, dates in enumerate(arrivals):
+        rows = [{"desynpuf_id": "A", "clm_id": f"{i}{j}", "clm_from_dt": date, "clm_pmt_amt": "5.00"} for j, date in enumerate(dates)]
+        path = os.path.join(scratch_dir, f"outpatient_claims_{i}.parquet")
+        write_parquet(path, rows, OUTPATIENT_EXTRACT_COLUMNS)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    write_parquet(os.path.join(scratch_dir, "inpatient_claims.parquet"), [], INPATIENT_EXTRACT_COLUMNS)
+    out = stream_claims.windowed_claim_counts_with_watermark(spark, scratch_dir, as_of=AS_OF, lake=lake, max_files_per_trigger=1)
+    assert {(r.day.isoformat(), r.claims, float(r.total_payments)) for r in out.collect()} == {
+        ("2009-01-01", 2, 10.0), ("2009-01-02", 1, 5.0), ("2009-02-10", 1, 5.0)}
