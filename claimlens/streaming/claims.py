@@ -14,10 +14,12 @@ from claimlens.plans.intermediate import CLAIMS_COMBINED_COLUMNS, as_of_column,
 from claimlens.plans.marts import CLAIMS_SUMMARY_KEYS, claims_summary, claims_summary_keyed
 from claimlens.plans.staging import stage_beneficiaries, stage_inpatient, stage_outpatient
 from claimlens.sources import read_beneficiary_extract
+from claimlens.sources.keyed_tables import KeyedTable, replace_rows
 from claimlens.sources.lake import Lake
 from claimlens.streaming.runner import locate, run_until_caught_up
-from claimlens.streaming.sinks import BUCKET, merge_buckets, read_batches, table_exists, write_batch_partition
+from claimlens.streaming.sinks import read_batches, table_exists, write_batch_partition
 from claimlens.streaming.sources import extract_stream
+from claimlens.tuning import MB
 
 MONTH = "claim_month_start"
 
@@ -145,29 +147,22 @@ def stream_quality_counts(spark: SparkSession, source_dir: str, as_of: dt.date |
     return explode_rows(totals, [], [{"check_name": F.lit(n), "violations": F.col(c)} for c, n in names.items()])
 
 
-def merge_claims_by_key(spark: SparkSession, source_dir: str, buckets: int = 64, lake: Lake | None = None,
+def merge_claims_by_key(spark: SparkSession, source_dir: str, bucket_bytes: int = 256 * MB, lake: Lake | None = None,
                         fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert arriving combined claims into a table keyed by ``claim_key``.
 
     A later batch replaces earlier rows of the same key; repeats of a key
     within one batch resolve to one deterministic row. Only hash buckets a
-    batch touches are rewritten.
+    batch touches are written anew, and a stop at any step loses no row.
     """
     loc = locate(spark, source_dir, "claims_by_key", lake)
+    table = KeyedTable(loc.table, "claim_key", bucket_bytes)
     claims = staged_claims_stream(spark, source_dir, fmt, max_files_per_trigger)
     tiebreak = [F.col(c).desc_nulls_last() for c in CLAIMS_COMBINED_COLUMNS if c != "claim_key"]
-
-    def resolve(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
-        latest = keep_first_per_key(updates, ["claim_key"], tiebreak)
-        if existing is None:
-            return latest
-        kept = existing.join(latest.select("claim_key"), "claim_key", "left_anti")
-        return kept.unionByName(latest)
-
-    run_until_caught_up(claims, loc.checkpoint,
-                        lambda df, bid: merge_buckets(spark, loc.table, df, "claim_key", buckets, resolve))
-    return _read_or_empty(spark, loc.table, lambda p: spark.read.parquet(p).drop(BUCKET), claims.schema).select(
-        *CLAIMS_COMBINED_COLUMNS)
+    run_until_caught_up(claims, loc.checkpoint, lambda df, bid: table.merge(
+        keep_first_per_key(df, ["claim_key"], tiebreak), replace_rows("claim_key")))
+    merged = table.read(spark)
+    return spark.createDataFrame([], claims.schema) if merged is None else merged.select(*CLAIMS_COMBINED_COLUMNS)
 
 
 def windowed_claim_counts_with_watermark(spark: SparkSession, source_dir: str, delay: str = "30 days",

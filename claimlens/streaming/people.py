@@ -3,7 +3,8 @@
 Both jobs keep a per-person *survivor* table: the one raw yearly row that
 staging would keep for each person. Because the survivor of all rows equals
 the survivor of (previous survivor + new rows), each batch only needs the
-people it touches, and the tables are rewritten bucket by bucket.
+people it touches. A batch updates several tables in turn; one that stops in
+between is run again and leaves the same rows.
 """
 
 from __future__ import annotations
@@ -17,129 +18,85 @@ from claimlens.functions import age_group, years_between
 from claimlens.operators import keep_first_per_key
 from claimlens.plans.intermediate import as_of_column, beneficiaries_enriched
 from claimlens.plans.staging import beneficiary_survivor_order, stage_inpatient, stage_outpatient, type_beneficiaries
+from claimlens.sources.keyed_tables import KeyedTable, replace_rows
 from claimlens.sources.lake import Lake
 from claimlens.streaming.runner import locate, run_until_caught_up
-from claimlens.streaming.sinks import BATCH, BUCKET, bucket_of, merge_buckets, table_exists
 from claimlens.streaming.sources import extract_stream
+from claimlens.tuning import MB
 
 KEY = "beneficiary_id"
 
 
-def _resolve_survivors(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
+def _keep_survivors(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
     rows = updates if existing is None else existing.unionByName(updates)
     return keep_first_per_key(rows, [KEY], beneficiary_survivor_order())
 
 
-def update_survivors(spark: SparkSession, path: str, raw_rows: DataFrame, buckets: int) -> list[int]:
-    """Fold raw yearly rows into the survivor table; returns the touched buckets."""
-    return merge_buckets(spark, path, raw_rows.where(F.col(KEY).isNotNull()), KEY, buckets, _resolve_survivors)
+def _people_of(rows: DataFrame) -> DataFrame:
+    return rows.select(KEY).where(F.col(KEY).isNotNull()).distinct()
 
 
-def refresh_dimension(spark: SparkSession, survivors_path: str, dimension_path: str, touched: list[int],
-                      buckets: int) -> None:
-    """Rewrite the typed people of the touched buckets from their survivors."""
-    if not touched:
-        return
-    survivors = spark.read.parquet(survivors_path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    typed = type_beneficiaries(survivors).withColumn(BUCKET, bucket_of(KEY, buckets))
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(dimension_path))
-
-
-def _read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    if not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).drop(BUCKET).select(*columns)
-
-
-def upsert_beneficiary_dimension(spark: SparkSession, source_dir: str, buckets: int = 64, lake: Lake | None = None,
+def upsert_beneficiary_dimension(spark: SparkSession, source_dir: str, bucket_bytes: int = 256 * MB, lake: Lake | None = None,
                                  fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving yearly person rows into a keyed people table that always matches staging."""
-    survivors = locate(spark, source_dir, "people_survivors", lake)
-    dimension = locate(spark, source_dir, "people_dimension", lake)
+    loc = locate(spark, source_dir, "people_survivors", lake)
+    survivors = KeyedTable(loc.table, KEY, bucket_bytes)
+    dimension = KeyedTable(locate(spark, source_dir, "people_dimension", lake).table, KEY, bucket_bytes)
     stream = extract_stream(spark, source_dir, "beneficiaries", fmt, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = update_survivors(spark, survivors.table, batch, buckets)
-        refresh_dimension(spark, survivors.table, dimension.table, touched, buckets)
+        survivors.merge(batch, _keep_survivors)
+        people = survivors.rows_of(_people_of(batch))
+        if people is not None:
+            dimension.merge(type_beneficiaries(people), replace_rows(KEY))
 
-    run_until_caught_up(stream, survivors.checkpoint, on_batch)
-    columns = type_beneficiaries(stream).columns
-    out = _read_keyed(spark, dimension.table, columns)
-    return out if out is not None else type_beneficiaries(spark.createDataFrame([], stream.schema))
+    run_until_caught_up(stream, loc.checkpoint, on_batch)
+    people = dimension.read(spark)
+    return type_beneficiaries(spark.createDataFrame([], stream.schema)) if people is None else people
 
 
 def incremental_beneficiary_history(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
-                                    buckets: int = 64, lake: Lake | None = None, fmt: str = "parquet",
+                                    bucket_bytes: int = 256 * MB, lake: Lake | None = None, fmt: str = "parquet",
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep enriched people current, recomputing only people touched by each batch.
 
     Person rows update the survivor table; staged claims are appended to
-    per-type histories partitioned by person bucket. After every batch the
-    touched people are rebuilt from those tables and merged into the enriched
-    table, whose other rows stay as they were. Ages follow from the birth dates
-    when the table is read, so every call has those of its own ``as_of``.
+    per-type histories in buckets by person. After every batch the touched
+    people are rebuilt from those tables and merged into the enriched table,
+    whose other rows stay as they were. Ages follow from the birth dates when
+    the table is read, so every call has those of its own ``as_of``.
     """
-    survivors = locate(spark, source_dir, "history_people_survivors", lake)
-    ip_hist = locate(spark, source_dir, "history_inpatient", lake)
-    op_hist = locate(spark, source_dir, "history_outpatient", lake)
-    enriched = locate(spark, source_dir, "history_enriched", lake)
+    places = {name: locate(spark, source_dir, f"history_{name}", lake) for name in ("people_survivors", "inpatient", "outpatient", "enriched")}
+    survivors, inpatient, outpatient, enriched = (KeyedTable(place.table, KEY, bucket_bytes) for place in places.values())
     people_stream = extract_stream(spark, source_dir, "beneficiaries", fmt, max_files_per_trigger)
     ip_stream = stage_inpatient(extract_stream(spark, source_dir, "inpatient", fmt, max_files_per_trigger))
     op_stream = stage_outpatient(extract_stream(spark, source_dir, "outpatient", fmt, max_files_per_trigger))
-    empty = {
-        "people": spark.createDataFrame([], people_stream.schema),
-        "ip": spark.createDataFrame([], ip_stream.schema),
-        "op": spark.createDataFrame([], op_stream.schema),
-    }
-
-    def touched_rows(path: str, ids: DataFrame, touched: list[int], fallback: DataFrame) -> DataFrame:
-        if not table_exists(spark, path):
-            return fallback
-        rows = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET, BATCH)
-        return rows.join(ids, KEY, "left_semi")
-
-    def refresh(ids: DataFrame) -> None:
-        ids = ids.select(KEY).where(F.col(KEY).isNotNull()).distinct().withColumn(BUCKET, bucket_of(KEY, buckets))
-        # At most ``buckets`` small integers.
-        touched = [r[0] for r in ids.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        ids = ids.drop(BUCKET)
-        people = type_beneficiaries(touched_rows(survivors.table, ids, touched, empty["people"]))
-        ip = touched_rows(ip_hist.table, ids, touched, empty["ip"])
-        op = touched_rows(op_hist.table, ids, touched, empty["op"])
-        rebuilt = beneficiaries_enriched(people, ip, op, as_of)
-
-        def resolve(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
-            if existing is None:
-                return updates
-            return existing.join(updates.select(KEY), KEY, "left_anti").unionByName(updates)
-
-        merge_buckets(spark, enriched.table, rebuilt, KEY, buckets, resolve)
+
+    def rebuilt(ids: DataFrame | None) -> DataFrame:
+        """The people of ``ids`` from all that arrived so far; without ids, a table without rows."""
+        found = []
+        for table, stream in ((survivors, people_stream), (inpatient, ip_stream), (outpatient, op_stream)):
+            rows = None if ids is None else table.rows_of(ids)
+            found.append(spark.createDataFrame([], stream.schema) if rows is None else rows)
+        return beneficiaries_enriched(type_beneficiaries(found[0]), *found[1:], as_of)
 
     def on_people(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        update_survivors(spark, survivors.table, batch, buckets)
-        refresh(batch)
-        batch.unpersist()
+        survivors.merge(batch, _keep_survivors)
+        enriched.merge(rebuilt(_people_of(batch)), replace_rows(KEY))
 
-    def on_claims(path: str):
+    def on_claims(history: KeyedTable):
         def handler(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
-            (batch.withColumn(BUCKET, bucket_of(KEY, buckets)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET, BATCH).parquet(path))
-            refresh(batch)
+            history.append(batch, batch_id)
+            enriched.merge(rebuilt(_people_of(batch)), replace_rows(KEY))
             batch.unpersist()
         return handler
 
-    run_until_caught_up(people_stream, survivors.checkpoint, on_people)
-    run_until_caught_up(ip_stream, ip_hist.checkpoint, on_claims(ip_hist.table))
-    run_until_caught_up(op_stream, op_hist.checkpoint, on_claims(op_hist.table))
-    columns = beneficiaries_enriched(type_beneficiaries(empty["people"]), empty["ip"], empty["op"], as_of).columns
-    out = _read_keyed(spark, enriched.table, columns)
-    if out is None:
-        return beneficiaries_enriched(type_beneficiaries(empty["people"]), empty["ip"], empty["op"], as_of)
+    run_until_caught_up(people_stream, places["people_survivors"].checkpoint, on_people)
+    run_until_caught_up(ip_stream, places["inpatient"].checkpoint, on_claims(inpatient))
+    run_until_caught_up(op_stream, places["outpatient"].checkpoint, on_claims(outpatient))
+    people = enriched.read(spark)
+    if people is None:
+        return rebuilt(None)
     age = years_between(F.col("birth_date"), as_of_column(as_of)).cast("int")
-    return out.withColumns({"current_age": age, "age_group": age_group(age)})
+    return people.withColumns({"current_age": age, "age_group": age_group(age)})

@@ -1,24 +1,16 @@
 """Idempotent batch writers used by ``foreachBatch`` sinks.
 
-* ``write_batch_partition`` appends a micro-batch as its own ``_batch_id``
-  partition; replaying the batch after a restart overwrites that partition.
-* ``merge_buckets`` upserts keyed rows: the table is partitioned by a hash
-  bucket of the key and only the buckets a batch touches are rewritten. The
-  merged rows are checkpointed first, so the overwrite never reads the files
-  it replaces.
+``write_batch_partition`` appends a micro-batch as its own ``_batch_id``
+partition; replaying the batch after a restart overwrites that partition.
+Tables that batches update by key are in :mod:`claimlens.sources.keyed_tables`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.sources.lake import checkpoint_root
-
 BATCH = "_batch_id"
-BUCKET = "_bucket"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -38,30 +30,3 @@ def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH)
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_buckets(spark: SparkSession, path: str, updates: DataFrame, key: str, buckets: int,
-                  resolve: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[int]:
-    """Rewrite the buckets of ``path`` touched by ``updates`` with ``resolve(existing, updates)``.
-
-    ``existing`` holds the current rows of the touched buckets (``None`` for a
-    new table); ``resolve`` returns the complete new contents of those buckets
-    with the same columns as the table, ``_bucket`` included.
-    """
-    updates = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    # The touched set is at most ``buckets`` small integers.
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    if not touched:
-        return []
-    existing = None
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    checkpoint_root(spark)
-    merged = resolve(existing, updates).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return touched

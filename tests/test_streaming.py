@@ -72,18 +72,18 @@ def test_quality_counts(spark, split_dir, lake):
 
 
 def test_people_dimension(spark, split_dir, lake):
-    out = stream_people.upsert_beneficiary_dimension(spark, split_dir, buckets=4, lake=lake, max_files_per_trigger=1)
+    out = stream_people.upsert_beneficiary_dimension(spark, split_dir, bucket_bytes=20_000, lake=lake, max_files_per_trigger=1)
     same(out, batch(spark, split_dir).people)
 
 
 def test_incremental_history(spark, split_dir, lake):
-    out = stream_people.incremental_beneficiary_history(spark, split_dir, AS_OF, buckets=4, lake=lake,
+    out = stream_people.incremental_beneficiary_history(spark, split_dir, AS_OF, bucket_bytes=20_000, lake=lake,
                                                         max_files_per_trigger=1)
     same(out, batch(spark, split_dir).enriched)
 
 
 def test_merge_by_key(spark, split_dir, lake):
-    out = stream_claims.merge_claims_by_key(spark, split_dir, buckets=4, lake=lake, max_files_per_trigger=1)
+    out = stream_claims.merge_claims_by_key(spark, split_dir, bucket_bytes=20_000, lake=lake, max_files_per_trigger=1)
     keys = [r.claim_key for r in out.select("claim_key").collect()]
     assert len(keys) == len(set(keys))
     expected = {r.claim_key for r in batch(spark, split_dir).claims.select("claim_key").distinct().collect()}
@@ -92,7 +92,7 @@ def test_merge_by_key(spark, split_dir, lake):
 
 def test_history_has_the_ages_of_every_call(spark, split_dir, lake):
     for as_of in (AS_OF, "2021-01-01"):
-        out = stream_people.incremental_beneficiary_history(spark, split_dir, as_of, buckets=4, lake=lake)
+        out = stream_people.incremental_beneficiary_history(spark, split_dir, as_of, bucket_bytes=20_000, lake=lake)
         same(out, ClaimsBuild.from_extracts(spark, split_dir, as_of).enriched)
 
 
