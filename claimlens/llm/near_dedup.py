@@ -24,7 +24,8 @@ from claimlens.operators.joins import join_per_key
 from claimlens.sources.scratch import stored
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_BINS = 256
+_BINS = 2048
+_SUMMED = 8  # bins compared as one at first
 _COMPARED_TOGETHER = 4096  # members of a sketch
 
 
@@ -76,7 +77,7 @@ def order_sketches(runs: np.ndarray, limits: np.ndarray, sketches: int) -> np.nd
 
 
 def fingerprints(text: Column, sketches: int = 80, run_length: int = 5) -> Column:
-    """Two hashes of a text's whole word sequence, then its sketches (none where there are no words)."""
+    """Two hashes of a text's whole word sequence, its number of words, then its sketches (none where there are no words)."""
     @F.arrow_udf(ArrayType(LongType()))
     def prints(texts: pa.Array) -> pa.Array:
         rows = []
@@ -88,7 +89,8 @@ def fingerprints(text: Column, sketches: int = 80, run_length: int = 5) -> Colum
                 np.cumsum(mixed(words + (np.uint64(2) * place + np.uint64(i)) * _STEP), out=sums[i, 1:])
             whole = (sums[:, ends[1:]] - sums[:, ends[:-1]]).T
             sketched = iter(order_sketches(*_word_runs(words, ends, run_length), sketches))
-            rows += [np.concatenate([a, next(sketched)]) if n else a for a, n in zip(whole, np.diff(ends))]
+            counts = np.diff(ends).astype(np.uint64)
+            rows += [np.concatenate([a, [n], next(sketched)]) if n else np.append(a, n) for a, n in zip(whole, counts)]
         return pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64()))
 
     return prints(text)
@@ -158,7 +160,7 @@ def aligned_similarity(a: Column, b: Column, least: float) -> Column:
 
 
 def word_bags(text: Column) -> Column:
-    """A text's number of words, and how many of them fall into each of 256 bins by their hash (255 at most)."""
+    """A text's number of words, and how many of them fall into each of 2048 bins by their hash (255 at most)."""
     @F.arrow_udf(StructType().add("size", IntegerType()).add("bins", BinaryType()))
     def bags(texts: pa.Array) -> pa.Array:
         sizes, bins = [], []
@@ -179,7 +181,9 @@ def possible_pairs(cells: np.ndarray, sizes: np.ndarray, bins: np.ndarray, least
 
     An edit changes one word of either text at most, so words that only one
     of them has are a lower bound of the edits. No similar pair is left out.
+    Sums of bins rule out most pairs at less cost, so they come first.
     """
+    coarse = bins.reshape(len(bins), bins.shape[1] // _SUMMED, _SUMMED).sum(2, dtype=np.uint16)
     at = np.arange(len(cells))
     for gap in range(1, len(cells)):
         at = at[at + gap < len(cells)]
@@ -191,9 +195,11 @@ def possible_pairs(cells: np.ndarray, sizes: np.ndarray, bins: np.ndarray, least
         for first in range(0, len(at), 4096):
             a, room = at[first:first + 4096], most[first:first + 4096]
             b = a + gap
-            apart = (np.maximum(bins[a], bins[b]) - np.minimum(bins[a], bins[b])).sum(1, dtype=np.int64)
-            fits = apart + sizes[b] - sizes[a] <= 2 * room
-            yield a[fits], b[fits]
+            for counts in (coarse, bins):
+                apart = (np.maximum(counts[a], counts[b]) - np.minimum(counts[a], counts[b])).sum(1, dtype=np.int64)
+                fits = apart + sizes[b] - sizes[a] <= 2 * room
+                a, b, room = a[fits], b[fits], room[fits]
+            yield a, b
 
 
 def _pairs_in_cells(least: float):
@@ -268,12 +274,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), sketches, run_length).alias("prints")), "prints")
     whole = [F.col("prints")[0].alias("x"), F.col("prints")[1].alias("y")]
     texts = prints.groupBy(*whole).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
-    nodes = prints.join(texts.select(F.col("node").alias("id")), "id", "left_semi").select("id", F.slice("prints", 3, sketches).alias("marks"))
+    nodes = prints.join(texts.select(F.col("node").alias("id")), "id", "left_semi").select("id", F.col("prints")[2].alias("words"), F.slice("prints", 4, sketches).alias("marks"))
 
-    shared = nodes.select("id", F.posexplode("marks").alias("n", "mark")).select("id", F.xxhash64("n", "mark").alias("key"))
-    firsts = shared.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = stored(shared.join(firsts, "key").where("a <> id").select("key", "a", F.col("id").alias("b")), "met")
-    pairs = met.select("a", "b").distinct()
+    shared = nodes.select("id", "words", F.posexplode("marks").alias("n", "mark")).select("id", "words", F.xxhash64("n", "mark").alias("key"))
+    firsts = shared.groupBy("key").agg(F.min(F.struct("id", "words")).alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = stored(shared.join(firsts, "key").where("first.id <> id").select(
+        "key", F.col("first.id").alias("a"), F.col("id").alias("b"), (
+            F.least("words", "first.words") >= least * F.greatest("words", "first.words") - 1e-6).alias("near")), "met")
+    pairs = met.where("near").select("a", "b").distinct()  # texts of too different lengths need no alignment
 
     involved = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Near copies grow with the corpus: join them by merging at every size instead of broadcasting them while they are few.
@@ -286,10 +294,18 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
         return stored(aligned.where(F.col("similarity") >= least).select("a", "b"), "near-links")
 
     links = similar(pairs)
-    more = similar(_pairs_left(met, component_labels(links), bodies, least))
+    early = stored(component_labels(links), "early-classes")
+    more = similar(_pairs_left(met, early, bodies, least))
     links = links.union(more).distinct()
 
-    classes = component_labels(links).withColumnRenamed("component", "class_id")
+    # The later links join classes, which are far fewer than documents.
+    ends = more
+    for end in "ab":
+        ends = ends.join(early.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}")), end, "left").withColumn(
+            f"class_{end}", F.coalesce(f"class_{end}", end))
+    joined = component_labels(ends.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    classes = early.union(joined.select("node", "node")).distinct().join(joined.toDF("component", "class_id"), "component", "left").select(
+        "node", F.coalesce("class_id", "component").alias("class_id"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     known = texts.join(classes, "node", "left").join(degrees, "node", "left").select(
         "x", "y", "copies", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
