@@ -176,12 +176,15 @@ def word_bags(text: Column) -> Column:
     return bags(text)
 
 
-def possible_pairs(cells: np.ndarray, sizes: np.ndarray, bins: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def possible_pairs(cells: np.ndarray, sizes: np.ndarray, bins: np.ndarray, least: float, marks: np.ndarray | None = None,
+                   turns: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of all pairs within a cell that may reach the similarity ``least``; rows are ordered by cell and size.
 
     An edit changes one word of either text at most, so words that only one
     of them has are a lower bound of the edits. No similar pair is left out.
-    Sums of bins rule out most pairs at less cost, so they come first.
+    Sums of bins rule out most pairs at less cost, so they come first. With the
+    texts' sketches (``marks``) and the number of the one that each cell stands
+    for (``turns``), a pair is only found in the cell of the first that it shares.
     """
     coarse = bins.reshape(len(bins), bins.shape[1] // _SUMMED, _SUMMED).sum(2, dtype=np.uint16)
     at = np.arange(len(cells))
@@ -196,6 +199,9 @@ def possible_pairs(cells: np.ndarray, sizes: np.ndarray, bins: np.ndarray, least
             a, room = at[first:first + 4096], most[first:first + 4096]
             b = a + gap
             for counts in (coarse, bins):
+                if counts is bins and marks is not None:
+                    own = (marks[a] == marks[b]).argmax(1) == turns[a]
+                    a, b, room = a[own], b[own], room[own]
                 apart = (np.maximum(counts[a], counts[b]) - np.minimum(counts[a], counts[b])).sum(1, dtype=np.int64)
                 fits = apart + sizes[b] - sizes[a] <= 2 * room
                 a, b, room = a[fits], b[fits], room[fits]
@@ -209,7 +215,8 @@ def _pairs_in_cells(least: float):
             cell, size, part, group, ids = (table[name].to_numpy() for name in ("cell", "size", "part", "component", "id"))
             own = table["own"].to_numpy()
             bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, _BINS)
-            for a, b in possible_pairs(cell, size, bins, least):
+            marks = table["marks"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            for a, b in possible_pairs(cell, size, bins, least, marks, table["n"].to_numpy()):
                 new = (group[a] != group[b]) & (own[a] | (part[a] != part[b]))
                 a, b = ids[a[new]], ids[b[new]]
                 if len(a):
@@ -232,22 +239,23 @@ def _pairs_in_cells(least: float):
     return search
 
 
-def _pairs_left(met: DataFrame, classes: DataFrame, bodies: DataFrame, least: float) -> DataFrame:
+def _pairs_left(met: DataFrame, classes: DataFrame, bodies: DataFrame, marks: DataFrame, least: float) -> DataFrame:
     """Pairs ``a, b`` that share a sketch, are of different classes so far and may still be similar.
 
-    ``met`` has the members of each sketch without its first one. Members of a
-    crowded sketch are compared in parts by several tasks.
+    ``met`` has the members of each sketch without its first one, which is aligned
+    with all of them already. Members of a crowded sketch are compared in parts by
+    several tasks, and each pair once, whatever number of sketches it shares.
     """
-    members = met.select("key", F.col("b").alias("id")).join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    members = met.select("key", "n", F.col("b").alias("id")).join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    open_ = open_.where("low <> high").select("key", F.ceil(F.col("n") / _COMPARED_TOGETHER).alias("parts"))
+    open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
+    open_ = open_.where("low <> high").select("key", F.ceil(F.col("members") / _COMPARED_TOGETHER).alias("parts"))
     members = stored(members.join(open_, "key"), "crowded")
-    bags = bodies.join(members.select("id").distinct(), "id", "left_semi").select("id", word_bags(F.col("body")).alias("bag"))
+    bags = bodies.join(members.select("id").distinct(), "id", "left_semi").select("id", word_bags(F.col("body")).alias("bag")).join(marks, "id")
     split = members.join(bags, "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     cells = split.select(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "id", "component", "part",
-                         (F.col("part") == F.col("other")).alias("own"), "bag.*")
+                         (F.col("part") == F.col("other")).alias("own"), "n", "marks", "bag.*")
     kind = bodies.schema["id"].dataType
     return cells.repartition("cell").sortWithinPartitions("cell", "size").mapInArrow(
         _pairs_in_cells(least), StructType().add("a", kind).add("b", kind)).distinct()
@@ -276,10 +284,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
     texts = prints.groupBy(*whole).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = prints.join(texts.select(F.col("node").alias("id")), "id", "left_semi").select("id", F.col("prints")[2].alias("words"), F.slice("prints", 4, sketches).alias("marks"))
 
-    shared = nodes.select("id", "words", F.posexplode("marks").alias("n", "mark")).select("id", "words", F.xxhash64("n", "mark").alias("key"))
+    shared = nodes.select("id", "words", F.posexplode("marks").alias("n", "mark")).select("id", "words", "n", F.xxhash64("n", "mark").alias("key"))
     firsts = shared.groupBy("key").agg(F.min(F.struct("id", "words")).alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = stored(shared.join(firsts, "key").where("first.id <> id").select(
-        "key", F.col("first.id").alias("a"), F.col("id").alias("b"), (
+        "key", "n", F.col("first.id").alias("a"), F.col("id").alias("b"), (
             F.least("words", "first.words") >= least * F.greatest("words", "first.words") - 1e-6).alias("near")), "met")
     pairs = met.where("near").select("a", "b").distinct()  # texts of too different lengths need no alignment
 
@@ -295,7 +303,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int =
 
     links = similar(pairs)
     early = stored(component_labels(links), "early-classes")
-    more = similar(_pairs_left(met, early, bodies, least))
+    more = similar(_pairs_left(met, early, bodies, prints.select("id", F.slice("prints", 4, sketches).alias("marks")), least))
     links = links.union(more).distinct()
 
     # The later links join classes, which are far fewer than documents.
