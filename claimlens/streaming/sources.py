@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimlens.domain import (
@@ -19,7 +20,7 @@ from claimlens.domain import (
     OUTPATIENT_FILE,
     OUTPATIENT_HEADERS,
 )
-from claimlens.sources.extracts import case_insensitive_glob, conform_extract
+from claimlens.sources.extracts import conform_extract, file_name_glob, file_path_pattern
 
 _LAYOUTS = {
     "beneficiaries": (BENEFICIARY_FILE, BENEFICIARY_EXTRACT_COLUMNS, BENEFICIARY_HEADERS, ()),
@@ -40,10 +41,11 @@ def extract_stream(spark: SparkSession, source_dir: str, kind: str, fmt: str = "
         spark.readStream.format(fmt)
         .schema(text_schema(columns))
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", case_insensitive_glob(fragment))
+        .option("pathGlobFilter", file_name_glob(fragment))
     )
     if fmt == "csv":
         reader = reader.option("header", "true").option("enforceSchema", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform_extract(reader.load(source_dir), headers, families)
+    arriving = reader.load(source_dir).where(F.col("_metadata.file_path").rlike(file_path_pattern(fragment)))
+    return conform_extract(arriving, headers, families)
