@@ -6,14 +6,17 @@ its own, comes out as the same two tokens. So the encoder takes the longest
 token at each position. Where two of them are not compatible, it finds for each
 beginning of the piece the longest last token that is compatible with the one
 before it, and steps back through these from the end. Which tokens are compatible
-is remembered, so the work is bounded by the piece's length.
+is remembered, so the work is bounded by the piece's length. Short pieces, such
+as words, are merged step by step, which takes less time there.
 """
 
 from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,8 @@ from claimlens.llm.token_ids import SpacedEncoder, tokenizer_file, vocabulary_te
 
 # The split pattern published with the vocabulary; merges never cross its matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_MERGED_DIRECTLY = 40  # bytes
+_DECODED_TOGETHER = 1 << 16  # tokens
 _CACHED_PAIRS = 1_000_000
 _CACHED_MATCHES = 300_000
 _LONGEST_CACHED = 32  # characters
@@ -39,6 +44,14 @@ class BytePairVocabulary:
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.never = max(self.tokens) + 1  # rank of parts that form no token
+        self.bytes = [self.ranks[bytes([byte])] for byte in range(256)]
+        self.pairs = {(self.ranks[token[:i]], self.ranks[token[i:]]): rank for token, rank in self.ranks.items()
+                      for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
+        lengths = [len(self.tokens[rank]) if rank in self.tokens else -1 for rank in range(self.never)]  # -1 fails when decoded
+        self.lengths = np.array(lengths)
+        self.letters = np.frombuffer(b"".join(self.tokens[rank] for rank in sorted(self.tokens)), np.uint8)
+        self.starts = np.cumsum(np.maximum(self.lengths, 0)) - self.lengths
         self.split = regex.compile(split_pattern).findall
         self.matcher = ahocorasick.Automaton()
         for token in self.ranks:
@@ -48,14 +61,22 @@ class BytePairVocabulary:
         self.matches: dict[str, list[int]] = {}
 
     def merge(self, piece: bytes) -> list[bytes]:
+        """Tokens of ``piece`` by the definition of BPE."""
+        return list(map(self.tokens.__getitem__, self.merged_ids(piece)))
+
+    def merged_ids(self, piece: bytes) -> list[int]:
         """BPE by its definition: join the neighbours of lowest rank until none can be joined."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            ranked = [(self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(ranked)
-            if rank > len(self.ranks):
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        rank_of, never = self.pairs.get, self.never
+        parts = list(map(self.bytes.__getitem__, piece))
+        joined = list(map(rank_of, zip(parts, parts[1:]), repeat(never)))  # of each part with the next one
+        while joined and (rank := min(joined)) != never:
+            i = joined.index(rank)
+            del joined[i], parts[i + 1]
+            parts[i] = rank
+            if i:
+                joined[i - 1] = rank_of((parts[i - 1], rank), never)
+            if i < len(joined):
+                joined[i] = rank_of((rank, parts[i + 1]), never)
         return parts
 
     def _fits(self, before: bytes, token: bytes) -> bool:
@@ -72,6 +93,8 @@ class BytePairVocabulary:
         """Ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(piece) <= _MERGED_DIRECTLY:
+            return self.merged_ids(piece)
         latin = piece.decode("latin-1")
         longest = [token for _, token in self.matcher.iter_long(latin)]
         if all(map(self._fits, [b"", *longest], longest)):
@@ -92,6 +115,8 @@ class BytePairVocabulary:
         return path[::-1]
 
     def encode_text(self, text: str) -> list[int]:
+        if text.isascii() and text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return self.encode_piece(text.encode())  # a plain word is one match
         ids = []
         for match in self.split(text):
             known = self.matches.get(match)
@@ -104,8 +129,15 @@ class BytePairVocabulary:
             ids += known
         return ids
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that ``ids`` (little-endian unsigned 32-bit) stand for."""
+        ids, parts = np.frombuffer(ids, "<u4"), []
+        for first in range(0, len(ids), _DECODED_TOGETHER):
+            some = ids[first:first + _DECODED_TOGETHER]
+            lengths = self.lengths[some]
+            ends = np.cumsum(lengths)
+            parts.append(self.letters[np.repeat(self.starts[some] - ends + lengths, lengths) + np.arange(ends[-1])].tobytes())
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=2)
@@ -129,7 +161,7 @@ def decoder(ranks: str):
     @F.arrow_udf(BinaryType())
     def decode(encoded: pa.Array) -> pa.Array:
         bytes_of = _vocabulary(ranks)[0].decode
-        return pa.array([None if ids is None else bytes_of(memoryview(ids).cast("I")) for ids in encoded.to_pylist()],
+        return pa.array([None if ids is None else bytes_of(ids) for ids in encoded.to_pylist()],
                         pa.binary())
 
     return decode

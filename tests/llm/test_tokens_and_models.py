@@ -52,6 +52,25 @@ def test_backtracking_equals_merging_by_definition():
         assert small.encode_piece(piece) == [small.ranks[token] for token in small.merge(piece)]
 
 
+def test_short_and_long_pieces_and_long_texts_come_back():
+    small = BytePairVocabulary(vocabulary("byte_bpe_50k.tiktoken"))
+
+    def joined_by_rank(piece):
+        parts = [piece[i:i + 1] for i in range(len(piece))]
+        while ranked := [(small.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in small.ranks]:
+            i = min(ranked)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [small.ranks[part] for part in parts]
+
+    letters = "anunglichkeitwhedéñ" * 4  # made-up words
+    for size in range(1, 70):
+        piece = letters[size % 7:size % 7 + size].encode()
+        assert small.encode_piece(piece) == joined_by_rank(piece)
+    text = letters.encode() * 3000
+    ids = np.array(small.encode_piece(letters.encode()) * 3000, "<u4")
+    assert len(ids) > 1 << 16 and small.decode(ids.tobytes()) == text and small.decode(b"") == b""
+
+
 @pytest.mark.parametrize("name, encoder", [("byte_bpe_50k.json", token_ids.byte_level_encoder), ("word_bpe_49k.json", token_ids.word_end_encoder)])
 def test_piecewise_encoding_equals_the_library(name, encoder):
     definition = vocabulary(name)
