@@ -22,7 +22,7 @@ from claimlens.operators.joins import join_per_key
 from claimlens.sources.scratch import stored
 
 _PLACE_BITS = np.uint64(28)
-_SORTED_TOGETHER = 2 << 20  # bytes
+_SORTED_TOGETHER = 1 << 19  # bytes; sorting takes about 60 times as much memory
 _SEPARATOR = 0xFF  # no byte of UTF-8 text
 _STRETCH = StructType().add("run", LongType()).add("content", LongType()).add("first", IntegerType()).add("passages", IntegerType())
 

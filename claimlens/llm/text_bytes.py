@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 17
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
@@ -24,7 +24,7 @@ for _first, _last in ("09", "AZ", "az"):
     _IN_WORD[ord(_first):ord(_last) + 1] = True
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     both = []
@@ -47,7 +47,7 @@ def hashed_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
     ``ends`` may have more columns than ``starts``, for several spans from each start.
     """
-    size = 1 << max(20, int(len(data) + 1).bit_length())
+    size = 1 << max(17, int(len(data) + 1).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])

@@ -2,16 +2,18 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from claimlens.llm.line_dedup import drop_site_boilerplate, site_of, visible_lines
 from claimlens.llm.near_dedup import banded_distance, drop_near_duplicates, near_duplicate_classes, possible_pairs, word_similarity
-from claimlens.llm.passage_dedup import common_prefixes, drop_repeated_passages, repeated_passages, suffix_order, without_spans
+from claimlens.llm.passage_dedup import _stretches, common_prefixes, drop_repeated_passages, repeated_passages, suffix_order, without_spans
 
 SCHEMA = "doc_id long, text string, hash string, id string"  # the last two clash with names used inside
 
@@ -173,3 +175,14 @@ def test_page_text_and_site(spark):
         visible_lines(F.col("html")), site_of(F.col("url"))).collect()
     assert tuple(row[0]) == (["One two", "three"], "www.example.org")
     assert tuple(row[1]) == ([], None)
+
+
+def test_cutting_texts_into_stretches_takes_little_memory():
+    texts = pa.array([" ".join(f"made up {i * k % 9973}" for k in range(400)) for i in range(1, 600)])
+    split = _stretches(200).func
+    split(texts[:1])
+    tracemalloc.start()
+    found = split(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and peak < 40 << 20
